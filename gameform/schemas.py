@@ -131,6 +131,7 @@ _TYPES = {
     "double": T.DoubleType(),
     "date": T.DateType(),
     "timestamp": T.TimestampType(),
+    "boolean": T.BooleanType(),
 }
 
 
