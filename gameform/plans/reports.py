@@ -8,9 +8,13 @@ views named after the raw tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gameform.functions import strict_date
 from gameform.operators import reports
 from gameform.operators.games import latest_records
+from gameform.operators.history import previous_values, rolling_mean
+from gameform.operators.matchups import attach_opponent
 from gameform.operators.play_stats import counted_plays
 from gameform.plans.features import load_features, load_stages, with_feature_stages
 from gameform.sources.raw import read_plays, read_schedules
@@ -63,7 +67,8 @@ def season_top_teams(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def home_field_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
     """Home win rates per season and game type, all game types kept."""
-    return reports.home_field_by_season(latest_records(read_schedules(spark, source_dir)))
+    latest = latest_records(read_schedules(spark, source_dir)).withColumn("gameday", strict_date("gameday"))
+    return reports.home_field_by_season(latest.distinct())
 
 
 def team_season_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,3 +188,51 @@ SELECT a.team, a.season, a.games, a.wins, a.decided, CAST(a.wins AS DOUBLE) / nu
 FROM agg a LEFT JOIN epa e ON a.team = e.team AND a.season = e.season
 """
 )
+
+
+def rolling_window_sweep(spark: SparkSession, source_dir: str, sizes=(2, 3, 4, 5, 6), season: int = 2025) -> DataFrame:
+    """Hold-out accuracy of the recent-form rule for each rolling window size.
+
+    One pass builds the six previous results of every team row, the rolling
+    win share of every size, the opponent's values through the game window,
+    and all accuracies in one conditional aggregate, so every size is
+    reported even without rows.
+    """
+    base = load_stages(spark, source_dir).team_games_base
+    depth = max(sizes)
+    hist = previous_values(base, ["win"], depth)
+    hist = hist.withColumns({f"_share{k}": rolling_mean("win", k) for k in sizes})
+    paired = attach_opponent(hist, [f"_share{k}" for k in sizes])
+    test = paired.filter((F.col("season") == season) & F.col("win").isNotNull())
+    aggs, rows = [], []
+    for k in sizes:
+        diff = F.col(f"_share{k}") - F.col(f"opp__share{k}")
+        correct = ((diff > 0).cast("int") == F.col("win")).cast("double")
+        aggs += [F.count(diff).alias(f"n{k}"), F.avg(F.when(diff.isNotNull(), correct)).alias(f"a{k}")]
+        rows.append(F.struct(F.lit(k).alias("window"), F.col(f"n{k}").alias("rows"), F.col(f"a{k}").alias("accuracy")))
+    return test.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
+ROLLING_WINDOW_SWEEP_SQL = with_feature_stages(
+    ", sweep AS (\n"
+    + "\nUNION ALL\n".join(
+        f"""    SELECT {k} AS "window", game_id, team, opponent, season, win,
+           CASE WHEN count(win) OVER (PARTITION BY team ORDER BY gameday NULLS FIRST, game_id
+                                      ROWS BETWEEN {k} PRECEDING AND 1 PRECEDING) = {k}
+                THEN avg(win) OVER (PARTITION BY team ORDER BY gameday NULLS FIRST, game_id
+                                    ROWS BETWEEN {k} PRECEDING AND 1 PRECEDING) END AS share
+    FROM team_games_base"""
+        for k in (2, 3, 4, 5, 6)
+    )
+    + """
+), diffs AS (
+    SELECT s."window", s.win, s.share - o.share AS diff FROM sweep s
+    LEFT JOIN sweep o ON s."window" = o."window" AND s.game_id = o.game_id AND s.opponent = o.team
+    WHERE s.season = 2025 AND s.win IS NOT NULL
+)
+SELECT "window", count(diff) AS rows,
+       avg(CASE WHEN diff IS NOT NULL THEN CASE WHEN CAST(diff > 0 AS INTEGER) = win THEN 1.0 ELSE 0.0 END END)
+           AS accuracy
+FROM diffs GROUP BY "window"
+"""
+)
