@@ -15,6 +15,11 @@ bucket, ordered per team. That table holds at most k rows per (team, bucket),
 so its per-team window is bounded by the number of game days, not by the
 number of games. Every window and the carry join share the (team, bucket)
 hash partitioning, so the main rows are shuffled once.
+
+The operator reads its input twice (rows and bucket tails). Unless the input
+is already a stored table, it is materialised once with a reliable
+checkpoint in the shared folder, so the upstream plan (the play aggregate)
+runs once and a lost executor recomputes only from that checkpoint.
 """
 
 from __future__ import annotations
@@ -26,6 +31,7 @@ from pyspark.sql import functions as F
 
 from gameform.functions import point_diff
 from gameform.schemas import HISTORY_MEASURES, TEAM_GAMES_WITH_ROLLING, conform
+from gameform.session import checkpoint
 
 # Sentinel bucket for rows without a game day; below every real date's day number.
 NULL_BUCKET = -(2**31)
@@ -47,18 +53,23 @@ def previous_values(
     by: str = "team",
     order: Sequence[str] = ("gameday", "game_id"),
     bucket: Column | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``_<measure>__prev<i>`` for i in 1..depth: the value i rows earlier in the series.
 
     The series of ``by`` is ordered by ``order`` (ascending, nulls first).
     ``bucket`` must be non-null and non-decreasing along that order; it
-    defaults to the day number of the first order column.
+    defaults to the day number of the first order column. With
+    ``materialize`` the input is checkpointed first (see the module notes);
+    pass False when ``df`` is a stored table.
     """
     measures = list(measures)
     bucket = day_bucket(order[0]) if bucket is None else bucket
     order_cols = [F.col(c).asc_nulls_first() for c in order]
 
     rows = df.withColumn("_bucket", bucket)
+    if materialize:
+        rows = checkpoint(rows)
     in_bucket = Window.partitionBy(by, "_bucket").orderBy(*order_cols)
     whole_bucket = Window.partitionBy(by, "_bucket")
     rows = rows.withColumns(
@@ -114,11 +125,13 @@ def drop_previous(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if "__prev" in c and c.startswith("_")])
 
 
-def add_history(team_games: DataFrame, size: int = 3, measures=HISTORY_MEASURES) -> DataFrame:
+def add_history(
+    team_games: DataFrame, size: int = 3, measures=HISTORY_MEASURES, materialize: bool = True
+) -> DataFrame:
     """``team_games_with_rolling``: point_diff, six lags and six rolling means of ``size``."""
     df = team_games.withColumn("point_diff", point_diff("points_for", "points_against"))
     names = [m for m, _, _ in measures]
-    df = previous_values(df, names, depth=size)
+    df = previous_values(df, names, depth=size, materialize=materialize)
     df = df.withColumns({lag_col: F.col(prev_name(m, 1)).cast("double") for m, lag_col, _ in measures})
     df = df.withColumns({roll_col: rolling_mean(m, size) for m, _, roll_col in measures})
     return conform(drop_previous(df), TEAM_GAMES_WITH_ROLLING)

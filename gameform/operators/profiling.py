@@ -313,18 +313,17 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = EXPLORATION_COLUMNS)
         for b in cols[i:]:
             x, y = F.col(a).cast("double"), F.col(b).cast("double")
             name = f"{_key(a)}__{_key(b)}"
-            r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-            aggs.append(
-                F.when(F.regr_count(y, x) >= 2, F.when((F.regr_sxx(y, x) > 0) & (F.regr_syy(y, x) > 0), r)).alias(name)
-            )
+            defined = (F.regr_count(y, x) >= 2) & (F.regr_sxx(y, x) > 0) & (F.regr_syy(y, x) > 0)
+            if a == b:
+                r = F.lit(1.0)
+            else:
+                raw = F.regr_sxy(y, x) / F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
+                r = F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0))
+            aggs.append(F.when(defined, r).alias(name))
             cells[(a, b)] = cells[(b, a)] = name
     wide = df.agg(*aggs)
     rows = [
-        F.struct(
-            F.lit(a).alias("row_column"),
-            F.lit(b).alias("col_column"),
-            F.least(F.greatest(F.col(cells[(a, b)]), F.lit(-1.0)), F.lit(1.0)).alias("corr"),
-        )
+        F.struct(F.lit(a).alias("row_column"), F.lit(b).alias("col_column"), F.col(cells[(a, b)]).alias("corr"))
         for a in cols
         for b in cols
     ]

@@ -260,8 +260,8 @@ CORRELATION_MATRIX_SQL = (
     + "\nUNION ALL\n".join(
         f"""SELECT '{a}' AS row_column, '{b}' AS col_column,
        CASE WHEN regr_count({a}, {b}) >= 2 AND regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0
-            THEN greatest(-1.0, least(1.0, regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})))) END
-       AS corr FROM expl"""
+            THEN {"1.0" if a == b else f"greatest(-1.0, least(1.0, regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b}))))"}
+       END AS corr FROM expl"""
         for a in _QUANTILE_COLUMNS
         for b in _QUANTILE_COLUMNS
     )

@@ -91,7 +91,7 @@ def write_stages(
     with_stats = land("team_games_with_stats", attach_stats(base, team_game_stats(plays)))
     if upto == "team_games_with_stats":
         return written
-    rolling = land("team_games_with_rolling", add_history(with_stats))
+    rolling = land("team_games_with_rolling", add_history(with_stats, materialize=False))
     if upto == "team_games_with_rolling":
         return written
     land("model_features", model_feature_rows(rolling))

@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gameform.schemas import conform, struct_type
 
-# Null marker for CSV exports, distinct from an empty string.
+# Nulls are written as empty unquoted fields and empty strings as a quoted "".
 CSV_NULL = ""
 CSV_EMPTY = '""'
+# On reading, the parser reports an unquoted empty field as this marker (a
+# Unicode noncharacter never found in valid text), which then reads as null,
+# while a quoted empty field stays an empty string.
+CSV_READ_NULL = "\uffff"
 
 
 def parquet_sink(df: DataFrame, path: str, columns: list[tuple[str, str]] | None = None, partition_by=None) -> None:
@@ -51,7 +55,7 @@ def csv_scan(spark: SparkSession, path: str, columns: list[tuple[str, str]]) ->
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("mode", "FAILFAST")
-        .option("nullValue", CSV_NULL)
+        .option("nullValue", CSV_READ_NULL)
         .option("emptyValue", "")
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
