@@ -30,6 +30,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gameform.operators.quantiles import exact_quantiles
 from gameform.schemas import MODEL_REQUIRED
 
 SCORE_MARGIN = 1e-9
@@ -103,20 +104,21 @@ def test_rows(rows: DataFrame, season: int = TEST_SEASON) -> DataFrame:
 def fit_preprocessing(train: DataFrame, features: Sequence[str]) -> Preprocessing:
     """Training medians, then mean and population deviation of the imputed values.
 
-    Two aggregate passes over the training rows, each returning one row.
-    Raises if a feature has no training value.
+    Medians are exact (rank selection with bounded memory); the moments are
+    one aggregate returning one row. Raises if a feature has no training value.
     """
     features = list(dict.fromkeys(features))
-    med_row = train.agg(
-        F.count(F.lit(1)).alias("__n"),
-        *[F.median(F.col(f).cast("double")).alias(f"m{i}") for i, f in enumerate(features)],
-    ).first()
+    n_train = train.count()
+    long = train.select(
+        F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features]))
+    )
+    found = {r["feature"]: r["q"][0] for r in exact_quantiles(long, "value", ["feature"], [0.5]).collect()}
     medians = {}
-    for i, f in enumerate(features):
-        if med_row[f"m{i}"] is None:
+    for f in features:
+        if found.get(f) is None:
             raise ValueError(f"feature {f!r} has no non-null value in the training rows")
-        medians[f] = float(med_row[f"m{i}"])
-    prep = Preprocessing(medians, {}, {}, int(med_row["__n"]), features)
+        medians[f] = float(found[f])
+    prep = Preprocessing(medians, {}, {}, int(n_train), features)
     mom = train.agg(
         *[F.avg(prep.imputed(f)).alias(f"a{i}") for i, f in enumerate(features)],
         *[F.stddev_pop(prep.imputed(f)).alias(f"s{i}") for i, f in enumerate(features)],

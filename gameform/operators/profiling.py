@@ -6,10 +6,10 @@ whose single wide result row is reshaped into a long table with
 bins) come from conditional aggregates, so empty groups still appear without
 joining a label grid.
 
-Quantiles interpolate linearly between order statistics at p*(n-1), as
-Spark's ``percentile`` does. That aggregate is exact and keeps one count per
-distinct value of each group; the ``approx`` variants use
-``percentile_approx`` (bounded memory, rank error at most n / accuracy).
+Quantiles interpolate linearly between order statistics at p*(n-1). Exact
+quantiles use rank selection with bounded memory
+(:mod:`gameform.operators.quantiles`); the ``approx`` variants use
+``percentile_approx`` alone (one pass, rank error at most n / accuracy).
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gameform.functions import FORM_BIN_EDGES, FORM_BIN_LABELS, bin_label, bin_order, decimal_round
+from gameform.operators.quantiles import exact_quantiles
 from gameform.schemas import EXPLORATION_COLUMNS, EXPLORATION_REQUIRED
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -46,8 +47,19 @@ def exploration_rows(features: DataFrame, required: Sequence[str] = EXPLORATION_
     return features.dropna(subset=list(required))
 
 
+def _long_values(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """(keys..., column, value) rows: one per input row and column."""
+    parts = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols])
+    return df.select(*keys, F.inline(parts))
+
+
 def summary_stats(df: DataFrame, cols: Sequence[str] = EXPLORATION_COLUMNS, approx: bool = False) -> DataFrame:
-    """Per column: n, mean, sample sd, min, quartiles and max, nulls skipped."""
+    """Per column: n, mean, sample sd, min, quartiles and max, nulls skipped.
+
+    Moments come from one wide aggregate. Exact quartiles come from
+    :func:`~gameform.operators.quantiles.exact_quantiles` over the values in
+    long form (bounded memory); ``approx`` uses ``percentile_approx`` instead.
+    """
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
@@ -57,9 +69,10 @@ def summary_stats(df: DataFrame, cols: Sequence[str] = EXPLORATION_COLUMNS, appr
             F.avg(x).alias(f"{k}__mean"),
             F.stddev_samp(x).alias(f"{k}__sd"),
             F.min(x).alias(f"{k}__min"),
-            quantiles(x, QUARTILES, approx).alias(f"{k}__q"),
             F.max(x).alias(f"{k}__max"),
         ]
+        if approx:
+            aggs.append(quantiles(x, QUARTILES, approx=True).alias(f"{k}__q"))
     wide = df.agg(*aggs)
     rows = [
         F.struct(
@@ -68,14 +81,28 @@ def summary_stats(df: DataFrame, cols: Sequence[str] = EXPLORATION_COLUMNS, appr
             F.col(f"{_key(c)}__mean").alias("mean"),
             F.col(f"{_key(c)}__sd").alias("sd"),
             F.col(f"{_key(c)}__min").alias("min"),
-            F.col(f"{_key(c)}__q")[0].alias("q25"),
-            F.col(f"{_key(c)}__q")[1].alias("q50"),
-            F.col(f"{_key(c)}__q")[2].alias("q75"),
+            (F.col(f"{_key(c)}__q") if approx else F.lit(None).cast("array<double>")).alias("_q"),
             F.col(f"{_key(c)}__max").alias("max"),
         )
         for c in cols
     ]
-    return wide.select(F.inline(F.array(*rows)))
+    moments = wide.select(F.inline(F.array(*rows)))
+    if not approx:
+        exact = exact_quantiles(_long_values(df, cols), "value", ["column"], QUARTILES).select("column", F.col("q").alias("_eq"))
+        moments = moments.join(exact, "column", "left").withColumn("_q", F.col("_eq"))
+    out = moments.select(
+        "column",
+        "n",
+        "mean",
+        "sd",
+        "min",
+        F.col("_q")[0].alias("q25"),
+        F.col("_q")[1].alias("q50"),
+        F.col("_q")[2].alias("q75"),
+        "max",
+    )
+    order = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
+    return out.orderBy(order[F.col("column")])
 
 
 def missingness(df: DataFrame) -> DataFrame:
@@ -165,8 +192,8 @@ def histogram(df: DataFrame, cols: Sequence[str] = HISTOGRAM_COLUMNS, bins: int
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
-def _long_by_outcome(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column, outcome, value, game_id, team) rows for win 0 or 1 and non-null values."""
+def _long_by_outcome(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ("game_id", "team")) -> DataFrame:
+    """(keys..., outcome, column, value) rows for win 0 or 1 and non-null values."""
     outcome = F.when(F.col("win") == 0, F.lit("Loss")).when(F.col("win") == 1, F.lit("Win"))
     parts = F.array(
         *[
@@ -176,13 +203,25 @@ def _long_by_outcome(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
     return (
         df.filter(F.col("win").isin(0, 1))
-        .select("game_id", "team", outcome.alias("outcome"), F.inline(parts))
+        .select(*keys, outcome.alias("outcome"), F.inline(parts))
         .filter(F.col("value").isNotNull())
     )
 
 
 def _box_grid(df: DataFrame, cols: Sequence[str], approx: bool) -> DataFrame:
-    """Quartiles and rows per (column, outcome), every pair present; one aggregate."""
+    """Quartiles and rows per (column, outcome), every pair present."""
+    if not approx:
+        grid = _outcome_grid(df.sparkSession, cols)
+        values = _long_by_outcome(df, cols, keys=())
+        exact = exact_quantiles(values, "value", ["column", "outcome"], QUARTILES)
+        return grid.join(exact, ["column", "outcome"], "left").select(
+            "column",
+            "outcome",
+            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+            F.col("q")[0].alias("q1"),
+            F.col("q")[1].alias("median"),
+            F.col("q")[2].alias("q3"),
+        )
     aggs, rows = [], []
     for c in cols:
         for label, code in OUTCOMES:
@@ -202,6 +241,11 @@ def _box_grid(df: DataFrame, cols: Sequence[str], approx: bool) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
+def _outcome_grid(spark, cols: Sequence[str]) -> DataFrame:
+    """The (column, outcome) label grid: one row per column and outcome (a fixed, tiny table)."""
+    return spark.createDataFrame([(c, label) for c in cols for label, _ in OUTCOMES], "column string, outcome string")
+
+
 def box_stats(df: DataFrame, cols: Sequence[str] = BOX_COLUMNS, approx: bool = False) -> DataFrame:
     """Per column and outcome: n, quartiles, whiskers and the number of outliers.
 
@@ -257,17 +301,26 @@ def outcome_summary(df: DataFrame, cols: Sequence[str] = BOX_COLUMNS, approx: bo
         for label, code in OUTCOMES:
             x = F.when(F.col("win") == code, F.col(c).cast("double"))
             name = f"{_key(c)}__{label}"
-            median = F.percentile_approx(x, 0.5, APPROX_ACCURACY) if approx else F.median(x)
-            aggs += [F.avg(x).alias(f"{name}__mean"), median.alias(f"{name}__median")]
+            aggs.append(F.avg(x).alias(f"{name}__mean"))
+            if approx:
+                aggs.append(F.percentile_approx(x, 0.5, APPROX_ACCURACY).alias(f"{name}__median"))
             rows.append(
                 F.struct(
                     F.lit(c).alias("column"),
                     F.lit(label).alias("outcome"),
                     F.col(f"{name}__mean").alias("mean"),
-                    F.col(f"{name}__median").cast("double").alias("median"),
+                    (F.col(f"{name}__median").cast("double") if approx else F.lit(None).cast("double")).alias("median"),
                 )
             )
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    means = df.agg(*aggs).select(F.inline(F.array(*rows)))
+    if approx:
+        return means
+    medians = exact_quantiles(_long_by_outcome(df, cols, keys=()), "value", ["column", "outcome"], [0.5]).select(
+        "column", "outcome", F.col("q")[0].alias("_median")
+    )
+    return means.join(medians, ["column", "outcome"], "left").select(
+        "column", "outcome", "mean", F.col("_median").alias("median")
+    )
 
 
 def form_bin_labels(df: DataFrame, column: str = "win_pct_diff_3") -> DataFrame:
