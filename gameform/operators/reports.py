@@ -141,33 +141,32 @@ def home_field_by_season(latest: DataFrame) -> DataFrame:
     )
 
 
-def team_season_summary(counted_plays: DataFrame, team_games_with_stats: DataFrame) -> DataFrame:
+def team_season_summary(counted_plays: DataFrame, team_games: DataFrame) -> DataFrame:
     """Per (team, season): record, points, plays, EPA per play and turnovers.
 
-    EPA per play pools the counted plays of the season (sum of EPA over the
-    plays that carry one) rather than averaging game means.
+    ``counted_plays`` are the plays that count (one row per play) and
+    ``team_games`` the team rows. One aggregate per (game, team) feeds both
+    the play counts and the pooled EPA (sum of EPA over the plays that carry
+    one), so the plays are read once; plays matching no team row are ignored.
     """
-    rows = team_games_with_stats.groupBy("team", "season").agg(
+    keys = ["game_id", "season", "week", "team"]
+    per_game = counted_plays.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_plays"),
+        F.sum("epa").alias("_epa_sum"),
+        F.count("epa").alias("_epa_n"),
+        (F.sum("interception") + F.sum("fumble_lost")).alias("_turnovers"),
+    )
+    rows = team_games.join(per_game, keys, "left")
+    out = rows.groupBy("team", "season").agg(
         F.count(F.lit(1)).alias("games"),
         F.count_if(F.col("win") == 1).alias("wins"),
         F.count(F.col("win")).alias("decided"),
         F.sum("points_for").cast("bigint").alias("points_for"),
         F.sum("points_against").cast("bigint").alias("points_against"),
-        F.sum("offensive_plays").cast("bigint").alias("plays"),
-        F.sum("turnovers").cast("bigint").alias("turnovers"),
-    )
-    # Plays of the team rows only: the key join keeps plays whose game row exists.
-    keys = team_games_with_stats.select("game_id", "season", "week", "team").distinct()
-    epa = (
-        counted_plays.join(keys, ["game_id", "season", "week", "team"], "left_semi")
-        .groupBy("team", "season")
-        .agg(F.sum("epa").alias("_epa_sum"), F.count("epa").alias("_epa_n"))
-    )
-    out = rows.join(epa, ["team", "season"], "left").withColumns(
-        {
-            "win_rate": F.try_divide(F.col("wins").cast("double"), F.col("decided").cast("double")),
-            "epa_per_play": F.try_divide(F.col("_epa_sum"), F.col("_epa_n").cast("double")),
-        }
+        F.sum("_plays").cast("bigint").alias("plays"),
+        F.sum("_epa_sum").alias("_epa_sum"),
+        F.sum("_epa_n").alias("_epa_n"),
+        F.sum("_turnovers").cast("bigint").alias("turnovers"),
     )
     return out.select(
         "team",
@@ -175,10 +174,10 @@ def team_season_summary(counted_plays: DataFrame, team_games_with_stats: DataFra
         "games",
         "wins",
         "decided",
-        "win_rate",
+        F.try_divide(F.col("wins").cast("double"), F.col("decided").cast("double")).alias("win_rate"),
         "points_for",
         "points_against",
         "plays",
-        "epa_per_play",
+        F.try_divide(F.col("_epa_sum"), F.col("_epa_n").cast("double")).alias("epa_per_play"),
         "turnovers",
     )

@@ -17,7 +17,7 @@ computed twice.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,13 +34,37 @@ from gameform.sources.sinks import parquet_sink
 STAGE_ORDER = ["games", "team_games_base", "team_games_with_stats", "team_games_with_rolling", "model_features"]
 
 
-@dataclass
 class FeatureStages:
-    games: DataFrame
-    team_games_base: DataFrame
-    team_games_with_stats: DataFrame
-    team_games_with_rolling: DataFrame
-    model_features: DataFrame
+    """The five stages over typed raw schedules and plays, each built on first use.
+
+    Later stages are only planned when asked for, so a query that needs the
+    team rows never triggers the history checkpoint.
+    """
+
+    def __init__(self, schedules: DataFrame, plays: DataFrame, window: int = 3):
+        self._schedules = schedules
+        self._plays = plays
+        self._window = window
+
+    @cached_property
+    def games(self) -> DataFrame:
+        return select_games(self._schedules)
+
+    @cached_property
+    def team_games_base(self) -> DataFrame:
+        return team_game_rows(self.games)
+
+    @cached_property
+    def team_games_with_stats(self) -> DataFrame:
+        return attach_stats(self.team_games_base, team_game_stats(self._plays))
+
+    @cached_property
+    def team_games_with_rolling(self) -> DataFrame:
+        return add_history(self.team_games_with_stats, size=self._window)
+
+    @cached_property
+    def model_features(self) -> DataFrame:
+        return model_feature_rows(self.team_games_with_rolling)
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in STAGE_ORDER}
@@ -48,12 +72,7 @@ class FeatureStages:
 
 def feature_stages(schedules: DataFrame, plays: DataFrame, window: int = 3) -> FeatureStages:
     """All five stages as one lazy plan over typed raw schedules and plays."""
-    games = select_games(schedules)
-    base = team_game_rows(games)
-    with_stats = attach_stats(base, team_game_stats(plays))
-    rolling = add_history(with_stats, size=window)
-    features = model_feature_rows(rolling)
-    return FeatureStages(games, base, with_stats, rolling, features)
+    return FeatureStages(schedules, plays, window)
 
 
 def load_stages(spark: SparkSession, source_dir: str, window: int = 3) -> FeatureStages:

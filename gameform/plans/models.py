@@ -12,7 +12,8 @@ optimistic; that is deliberate and matches how the comparison is reported.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,27 +51,35 @@ class ModelRun:
     rows: DataFrame
     train: DataFrame
     test: DataFrame
+    _ranking: list | None = field(default=None, repr=False)
 
     def model(self, name: str) -> FittedModel:
         return next(m for m in self.models if m.feature_set.name == name)
 
+    def ranking(self) -> list:
+        """(model_name, n_features, accuracy) rows, best first; one aggregate over the test rows."""
+        if self._ranking is None:
+            meta = self.spark.createDataFrame(
+                [(fs.name, len(fs.features), fs.order) for fs in self.feature_sets],
+                "model_name string, n_features int, set_order int",
+            )
+            long = all_predictions(self.test, self.models, self.prep, ["win"])
+            acc = accuracy_by_model(long)
+            ranked = meta.join(acc, "model_name", "left").orderBy(
+                F.col("accuracy").desc_nulls_last(), F.col("set_order").asc(), F.col("model_name").asc()
+            )
+            self._ranking = [tuple(r) for r in ranked.select("model_name", "n_features", "accuracy").collect()]
+        return self._ranking
+
     def comparison(self) -> DataFrame:
         """model_name, n_features, accuracy on labelled test rows; best first, ties by set order."""
-        meta = self.spark.createDataFrame(
-            [(fs.name, len(fs.features), fs.order) for fs in self.feature_sets],
-            "model_name string, n_features int, set_order int",
-        )
-        long = all_predictions(self.test, self.models, self.prep, ["win"])
-        acc = accuracy_by_model(long)
-        return (
-            meta.join(acc, "model_name", "left")
-            .orderBy(F.col("accuracy").desc_nulls_last(), F.col("set_order").asc(), F.col("model_name").asc())
-            .select("model_name", "n_features", "accuracy")
-        )
+        rows = [(name, n, acc, i) for i, (name, n, acc) in enumerate(self.ranking())]
+        df = self.spark.createDataFrame(rows, "model_name string, n_features int, accuracy double, _rank int")
+        return df.orderBy("_rank").drop("_rank")
 
     def best(self) -> tuple[FittedModel, float | None]:
-        top = self.comparison().first()
-        return self.model(top["model_name"]), top["accuracy"]
+        name, _, acc = self.ranking()[0]
+        return self.model(name), acc
 
     def best_predictions(self) -> DataFrame:
         best, _ = self.best()
@@ -109,7 +118,10 @@ def fit_models(spark: SparkSession, source_dir: str) -> ModelRun:
     train = training_rows(rows)
     test = test_rows(rows)
     prep = fit_preprocessing(train, used)
-    models = [fit_logistic(train, fs, prep) for fs in sets]
+    # The fits are independent Spark jobs; submitting them together lets the
+    # scheduler interleave their aggregation stages across the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, len(sets))) as pool:
+        models = list(pool.map(lambda fs: fit_logistic(train, fs, prep), sets))
     return ModelRun(spark, sets, prep, models, rows, train, test)
 
 
@@ -157,7 +169,8 @@ def model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def best_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feature set with the highest hold-out accuracy (chosen on the test season)."""
-    return fit_models(spark, source_dir).comparison().limit(1)
+    name, n, acc = fit_models(spark, source_dir).ranking()[0]
+    return spark.createDataFrame([(name, n, acc)], "model_name string, n_features int, accuracy double")
 
 
 def holdout_predictions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def home_field_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
 def team_season_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per team and season: record, points, plays, EPA per play and turnovers."""
     stages = load_stages(spark, source_dir)
-    return reports.team_season_summary(counted_plays(read_plays(spark, source_dir)), stages.team_games_with_stats)
+    return reports.team_season_summary(counted_plays(read_plays(spark, source_dir)), stages.team_games_base)
 
 
 REPORT_HOME_WIN_RATE_SQL = with_feature_stages(
