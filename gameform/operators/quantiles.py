@@ -38,11 +38,15 @@ def exact_quantiles(
     groups: Sequence[str],
     probs: Sequence[float],
     accuracy: int = DEFAULT_ACCURACY,
+    materialize: bool = True,
 ) -> DataFrame:
-    """Per group: ``n`` (non-null values) and ``q``, the array of exact quantiles (null entries when n is 0).
+    """Per group with values: ``n`` (non-null values) and ``q``, the array of exact quantiles.
 
-    ``groups`` must name at least one column; every group of ``df`` appears
-    in the result. The per-round tables (one row per group and quantile) are
+    The values are read several times (counts, brackets, ranks), so unless
+    ``materialize`` is off they are checkpointed once in the shared folder.
+
+    ``groups`` must name at least one column; groups without a non-null
+    value are absent (callers join from their own label grid). The per-round tables (one row per group and quantile) are
     joined to the values and broadcast by adaptive execution when small, so a
     group holding most rows is never shuffled into one task; only its bracket
     rows are.
@@ -52,18 +56,15 @@ def exact_quantiles(
         raise ValueError("exact_quantiles needs at least one group column")
     probs = [float(p) for p in probs]
     vals = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    if materialize:
+        vals = checkpoint(vals)
     counts = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
     result, covered = _select(vals, counts, groups, probs, accuracy, whole=False)
     missed = checkpoint(counts.join(covered, groups, "left_anti"))
     if missed.limit(1).count() > 0:
         redo, _ = _select(vals.join(missed.select(*groups), groups, "left_semi"), missed, groups, probs, accuracy, whole=True)
         result = result.join(missed.select(*groups), groups, "left_anti").unionByName(redo)
-    everyone = df.select(*groups).distinct()
-    return everyone.join(result, groups, "left").select(
-        *groups,
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-        F.coalesce(F.col("q"), F.array(*[F.lit(None).cast("double") for _ in probs])).alias("q"),
-    )
+    return result.select(*groups, F.col("n").cast("bigint").alias("n"), "q")
 
 
 def _select(vals: DataFrame, counts: DataFrame, groups: list[str], probs: list[float], accuracy: int, whole: bool):

@@ -22,9 +22,14 @@ def _exploration(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.exploration_rows(load_features(spark, source_dir))
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Checkpoint rows that a multi-pass statistic reads several times."""
+    return checkpoint(df)
+
+
 def summary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, mean, sd, min, exact quartiles and max of twelve feature columns."""
-    return profiling.summary_stats(load_features(spark, source_dir))
+    return profiling.summary_stats(_materialized(load_features(spark, source_dir)))
 
 
 def approx_summary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,27 +49,27 @@ def home_away_win_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Twenty equal-width bins of the win-share and EPA differentials."""
-    return profiling.histogram(_exploration(spark, source_dir))
+    return profiling.histogram(_materialized(_exploration(spark, source_dir)))
 
 
 def box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Box-plot statistics per outcome for three form differentials."""
-    return profiling.box_stats(_exploration(spark, source_dir))
+    return profiling.box_stats(_materialized(_exploration(spark, source_dir)))
 
 
 def approx_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Box-plot statistics with approximate quartiles, for very large tables."""
-    return profiling.box_stats(_exploration(spark, source_dir), approx=True)
+    return profiling.box_stats(_materialized(_exploration(spark, source_dir)), approx=True)
 
 
 def box_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exploration rows outside the whiskers of their outcome."""
-    return profiling.box_outliers(_exploration(spark, source_dir))
+    return profiling.box_outliers(_materialized(_exploration(spark, source_dir)))
 
 
 def outcome_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean and median of three form differentials for losing and winning sides."""
-    return profiling.outcome_summary(_exploration(spark, source_dir))
+    return profiling.outcome_summary(_materialized(_exploration(spark, source_dir)))
 
 
 def approx_outcome_medians(spark: SparkSession, source_dir: str) -> DataFrame:

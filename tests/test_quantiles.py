@@ -23,7 +23,7 @@ def test_bracketed_selection_is_exact_on_large_groups_with_ties(spark):
         assert n == len(values)
         want = np.quantile(values, PROBS, method="linear")
         assert np.allclose(q, want, rtol=0, atol=1e-12), name
-    assert got["empty"][0] == 0 and all(v is None for v in got["empty"][1])
+    assert "empty" not in got
 
 
 def test_whole_ranking_for_small_groups(spark):
