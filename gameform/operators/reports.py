@@ -181,3 +181,38 @@ def team_season_summary(counted_plays: DataFrame, team_games: DataFrame) -> Data
         F.try_divide(F.col("_epa_sum"), F.col("_epa_n").cast("double")).alias("epa_per_play"),
         "turnovers",
     )
+
+
+def rest_advantage_win_rate(team_games: DataFrame) -> DataFrame:
+    """Win rate by rest advantage: own rest days minus the opponent's, per labelled team row.
+
+    The opponent's rest comes from the same one-window-per-game attach as the
+    matchup stage; rows without both rest values or a label are left out.
+    """
+    from gameform.operators.matchups import attach_opponent
+
+    paired = attach_opponent(team_games, ["rest_days"])
+    rows = paired.filter(
+        F.col("rest_days").isNotNull() & F.col("opp_rest_days").isNotNull() & F.col("win").isNotNull()
+    )
+    return rows.groupBy((F.col("rest_days") - F.col("opp_rest_days")).alias("rest_advantage")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("win").cast("bigint").alias("wins"),
+        F.avg(F.col("win").cast("double")).alias("win_rate"),
+    )
+
+
+def head_to_head_records(games: DataFrame) -> DataFrame:
+    """Per pair of teams (codes in ascending order): games, decided results and ties between them."""
+    a = F.least("home_team", "away_team")
+    b = F.greatest("home_team", "away_team")
+    scored = F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+    a_home = F.col("home_team") == a
+    a_won = (a_home & (F.col("home_score") > F.col("away_score"))) | (~a_home & (F.col("away_score") > F.col("home_score")))
+    b_won = (a_home & (F.col("home_score") < F.col("away_score"))) | (~a_home & (F.col("away_score") < F.col("home_score")))
+    return games.groupBy(a.alias("team_a"), b.alias("team_b")).agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(scored & a_won).alias("team_a_wins"),
+        F.count_if(scored & b_won).alias("team_b_wins"),
+        F.count_if(scored & (F.col("home_score") == F.col("away_score"))).alias("ties"),
+    )

@@ -236,3 +236,38 @@ SELECT "window", count(diff) AS rows,
 FROM diffs GROUP BY "window"
 """
 )
+
+
+def rest_advantage_win_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Win rate of team rows by rest advantage over the opponent, in days."""
+    return reports.rest_advantage_win_rate(load_stages(spark, source_dir).team_games_base)
+
+
+def head_to_head_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games, wins of each side and ties for every pair of teams that met."""
+    return reports.head_to_head_records(load_stages(spark, source_dir).games)
+
+
+REST_ADVANTAGE_WIN_RATE_SQL = with_feature_stages(
+    """
+SELECT t.rest_days - o.rest_days AS rest_advantage, count(*) AS rows, CAST(sum(t.win) AS BIGINT) AS wins,
+       avg(t.win) AS win_rate
+FROM team_games_base t JOIN team_games_base o ON t.game_id = o.game_id AND t.opponent = o.team
+WHERE t.rest_days IS NOT NULL AND o.rest_days IS NOT NULL AND t.win IS NOT NULL
+GROUP BY 1
+"""
+)
+
+HEAD_TO_HEAD_RECORDS_SQL = with_feature_stages(
+    """
+SELECT least(home_team, away_team) AS team_a, greatest(home_team, away_team) AS team_b, count(*) AS games,
+       count(*) FILTER (WHERE home_score IS NOT NULL AND away_score IS NOT NULL AND (
+           (home_team < away_team AND home_score > away_score) OR (home_team >= away_team AND away_score > home_score)
+       )) AS team_a_wins,
+       count(*) FILTER (WHERE home_score IS NOT NULL AND away_score IS NOT NULL AND (
+           (home_team < away_team AND home_score < away_score) OR (home_team >= away_team AND away_score < home_score)
+       )) AS team_b_wins,
+       count(*) FILTER (WHERE home_score IS NOT NULL AND away_score IS NOT NULL AND home_score = away_score) AS ties
+FROM games GROUP BY 1, 2
+"""
+)

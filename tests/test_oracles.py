@@ -26,6 +26,8 @@ CASES = [
     (reports.home_field_by_season, reports.HOME_FIELD_BY_SEASON_SQL),
     (reports.team_season_summary, reports.TEAM_SEASON_SUMMARY_SQL),
     (reports.rolling_window_sweep, reports.ROLLING_WINDOW_SWEEP_SQL),
+    (reports.rest_advantage_win_rate, reports.REST_ADVANTAGE_WIN_RATE_SQL),
+    (reports.head_to_head_records, reports.HEAD_TO_HEAD_RECORDS_SQL),
     (exploration.summary_stats, exploration.SUMMARY_STATS_SQL),
     (exploration.missingness, exploration.MISSINGNESS_SQL),
     (exploration.home_away_win_rate, exploration.HOME_AWAY_WIN_RATE_SQL),
