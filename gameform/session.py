@@ -1,7 +1,7 @@
 """Session helpers: a local session for development and the shared work folder.
 
 Jobs that must cut lineage or land intermediate tables write below the folder
-the cluster names in ``spark.checkpoint.dir``. On a cluster that folder is
+the cluster names in ``spark.checkpoint.dir`` (its ``gameform/`` subfolder). On a cluster that folder is
 shared storage visible to every executor; only a local-mode session without
 the setting gets a fresh temporary folder, so development and tests work out
 of the box.
@@ -62,9 +62,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` into the shared folder, cutting its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint (a lost executor
+    recomputes nothing before it), and later reads keep Parquet's column
+    pruning, filter pushdown and vectorised scans.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def join_path(base: str, *parts: str) -> str:
