@@ -358,29 +358,41 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = EXPLORATION_COLUMNS)
     """Pearson correlation of every ordered pair over rows where both are present.
 
     Null with fewer than two such rows or a constant column, without error.
-    The upper triangle is aggregated once and mirrored.
+    Each row is expanded to one (pair, x, y) entry per unordered pair, and
+    one small grouped aggregate of ``regr_*`` moments (numerically stable,
+    combined map-side) serves every pair; the result is mirrored.
     """
     cols = list(cols)
-    aggs, cells = [], {}
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            name = f"{_key(a)}__{_key(b)}"
-            defined = (F.regr_count(y, x) >= 2) & (F.regr_sxx(y, x) > 0) & (F.regr_syy(y, x) > 0)
-            if a == b:
-                r = F.lit(1.0)
-            else:
-                raw = F.regr_sxy(y, x) / F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
-                r = F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0))
-            aggs.append(F.when(defined, r).alias(name))
-            cells[(a, b)] = cells[(b, a)] = name
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(F.lit(a).alias("row_column"), F.lit(b).alias("col_column"), F.col(cells[(a, b)]).alias("corr"))
-        for a in cols
-        for b in cols
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(a).alias("row_column"),
+                F.lit(b).alias("col_column"),
+                F.col(a).cast("double").alias("x"),
+                F.col(b).cast("double").alias("y"),
+            )
+            for a, b in pairs
+        ]
+    )
+    long = df.select(F.inline(entries)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    moments = long.groupBy("row_column", "col_column").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+    )
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    raw = F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
+    r = F.when(F.col("row_column") == F.col("col_column"), F.lit(1.0)).otherwise(
+        F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0))
+    )
+    upper = moments.select("row_column", "col_column", F.when(defined, r).alias("corr"))
+    mirrored = upper.filter(F.col("row_column") != F.col("col_column")).select(
+        F.col("col_column").alias("row_column"), F.col("row_column").alias("col_column"), "corr"
+    )
+    grid = df.sparkSession.createDataFrame([(a, b) for a in cols for b in cols], "row_column string, col_column string")
+    return grid.join(upper.unionByName(mirrored), ["row_column", "col_column"], "left")
 
 
 def scatter_density(df: DataFrame, x: str = "win_pct_diff_3", y: str = "win", places: int = 6) -> DataFrame:

@@ -21,6 +21,9 @@ from gameform.sources.sinks import parquet_sink
 REPORT_TABLES = ["games", "team_games_base", "team_games_with_stats", "team_games_with_rolling", "model_features"]
 
 
+MESSAGE_IDS = 20
+
+
 class KeyViolation(ValueError):
     """Raised when a load would store a null or repeated key."""
 
@@ -46,13 +49,20 @@ def load_report_tables(
     """Append each stage to its table by column name after the games key check.
 
     Raises :class:`KeyViolation` naming the offending game_ids; then nothing
-    is written. Returns (table_name, rows_loaded).
+    is written to the tables. The full list of violations is written to
+    ``<staging_dir>/key_violations`` and the message names the first
+    ``MESSAGE_IDS`` of them. Returns (table_name, rows_loaded).
     """
     existing = spark.table(f"`{database}`.`games`")
-    violations = primary_key_check(stages["games"], existing).collect()
-    if violations:
-        ids = sorted({str(r["game_id"]) for r in violations})
-        raise KeyViolation(f"games key check failed for game_id values: {', '.join(ids)}")
+    violations_path = join_path(staging_dir, "key_violations")
+    parquet_sink(primary_key_check(stages["games"], existing), violations_path)
+    violations = spark.read.parquet(violations_path)
+    total = violations.count()
+    if total:
+        shown = violations.orderBy(F.col("game_id").asc_nulls_first()).limit(MESSAGE_IDS).collect()
+        ids = ", ".join(str(r["game_id"]) for r in shown)
+        more = f" and {total - len(shown)} more (all listed in {violations_path})" if total > len(shown) else ""
+        raise KeyViolation(f"games key check failed for game_id values: {ids}{more}")
     staged = {}
     for name in REPORT_TABLES:
         path = join_path(staging_dir, name)
