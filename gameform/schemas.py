@@ -1,6 +1,6 @@
 """Declared storage types of the stage tables, in column order.
 
-These are the storage contract of the five stage tables: every stage output
+These are the storage types of the five stage tables: every stage output
 is cast to them before it is written, and CSV and catalog round trips read
 them back with the same types.
 """

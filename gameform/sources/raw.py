@@ -83,5 +83,5 @@ def read_feature_sets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_teams(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Team reference rows as stored."""
+    """Team rows (codes, names, leagues) as stored."""
     return parquet_scan(spark, table_path(source_dir, "teams"))
