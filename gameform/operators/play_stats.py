@@ -7,8 +7,8 @@ flags as 0.
 
 Scale: the filter and the column projection reach the Parquet scan (the
 long ``play_text`` is never read). The repeat removal is a hash aggregate
-keyed by (``game_id``, ``play_id``) with map-side combine, so a heavily copied
-play collapses before its shuffle; the per-team aggregate is partial and final,
+over the projected columns with map-side combine, so a heavily copied play
+collapses before its shuffle; the per-team aggregate is partial and final,
 so its shuffle carries one partial row per group and map task.
 """
 
@@ -57,7 +57,10 @@ def counted_plays(plays: DataFrame, season_type: str = "REG", play_types=("run",
         "interception",
         "fumble_lost",
     )
-    return clean_play_values(kept).dropDuplicates(["game_id", "play_id"])
+    # Rows sharing a play_id are identical copies, so dropping exact repeats
+    # keeps one row per play; grouping on the columns alone lets the repeat
+    # removal run as a hash aggregate with map-side combine.
+    return clean_play_values(kept).distinct()
 
 
 def aggregate_team_plays(counted: DataFrame) -> DataFrame:
