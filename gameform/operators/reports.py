@@ -216,3 +216,19 @@ def head_to_head_records(games: DataFrame) -> DataFrame:
         F.count_if(scored & b_won).alias("team_b_wins"),
         F.count_if(scored & (F.col("home_score") == F.col("away_score"))).alias("ties"),
     )
+
+
+def conference_standings(team_games: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per (season, conference, division): teams, games, wins and win rate of labelled team rows.
+
+    Team rows are matched to the team table by code; sides without a
+    conference (such as a touring side) form their own null group.
+    """
+    labels = teams.select(F.col("team_abbr").alias("team"), "conference", "division").distinct()
+    rows = team_games.filter(F.col("win").isNotNull()).join(labels, "team", "left")
+    return rows.groupBy("season", "conference", "division").agg(
+        F.count_distinct("team").alias("teams"),
+        F.count(F.lit(1)).alias("games"),
+        F.sum("win").cast("bigint").alias("wins"),
+        F.avg(F.col("win").cast("double")).alias("win_rate"),
+    )

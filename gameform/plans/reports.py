@@ -17,7 +17,7 @@ from gameform.operators.history import previous_values, rolling_mean
 from gameform.operators.matchups import attach_opponent
 from gameform.operators.play_stats import counted_plays
 from gameform.plans.features import load_features, load_stages, with_feature_stages
-from gameform.sources.raw import read_plays, read_schedules
+from gameform.sources.raw import read_plays, read_schedules, read_teams
 
 
 def report_home_win_rate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -271,3 +271,20 @@ SELECT least(home_team, away_team) AS team_a, greatest(home_team, away_team) AS
 FROM games GROUP BY 1, 2
 """
 )
+
+
+def conference_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Teams, games, wins and win rate per season, conference and division."""
+    return reports.conference_standings(load_stages(spark, source_dir).team_games_base, read_teams(spark, source_dir))
+
+
+CONFERENCE_STANDINGS_SQL = with_feature_stages(
+    """
+, labels AS (SELECT DISTINCT team_abbr, conference, division FROM teams)
+SELECT t.season, l.conference, l.division, count(DISTINCT t.team) AS teams, count(*) AS games,
+       CAST(sum(t.win) AS BIGINT) AS wins, avg(t.win) AS win_rate
+FROM team_games_base t LEFT JOIN labels l ON t.team = l.team_abbr
+WHERE t.win IS NOT NULL
+GROUP BY t.season, l.conference, l.division
+"""
+)

@@ -28,6 +28,7 @@ CASES = [
     (reports.rolling_window_sweep, reports.ROLLING_WINDOW_SWEEP_SQL),
     (reports.rest_advantage_win_rate, reports.REST_ADVANTAGE_WIN_RATE_SQL),
     (reports.head_to_head_records, reports.HEAD_TO_HEAD_RECORDS_SQL),
+    (reports.conference_standings, reports.CONFERENCE_STANDINGS_SQL),
     (exploration.summary_stats, exploration.SUMMARY_STATS_SQL),
     (exploration.missingness, exploration.MISSINGNESS_SQL),
     (exploration.home_away_win_rate, exploration.HOME_AWAY_WIN_RATE_SQL),
