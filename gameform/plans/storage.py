@@ -43,7 +43,7 @@ def write_features_by_season(spark: SparkSession, source_dir: str, out_dir: str
     out_dir = out_dir or run_dir(spark, "by-season")
     path = join_path(out_dir, "model_features")
     features = load_features(spark, source_dir)
-    parquet_sink(features.repartition("season"), path, MODEL_FEATURES, partition_by=["season"])
+    parquet_sink(features, path, MODEL_FEATURES, partition_by=["season"])
     back = spark.read.parquet(path)
     return back.groupBy(F.col("season").cast("int").alias("season")).agg(F.count(F.lit(1)).alias("rows"))
 

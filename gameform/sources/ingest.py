@@ -22,13 +22,9 @@ DEFAULT_SEASONS = (2024, 2025)
 def land_seasons(df: DataFrame, path: str, seasons: Sequence[int]) -> None:
     """Write the rows of ``seasons`` to ``path`` partitioned by season, replacing those seasons."""
     kept = df.filter(F.col("season").isin(*seasons))
-    (
-        kept.repartition("season")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("season")
-        .parquet(path)
-    )
+    # No repartition by season: one season can hold a third of all rows, so every
+    # task writes its own files into each season folder (the writer sorts locally).
+    kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(path)
 
 
 def read_landed(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
