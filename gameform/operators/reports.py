@@ -71,12 +71,21 @@ def strongest_signals(features: DataFrame, k: int = 20, column: str = "win_pct_d
     )
 
 
-def strongest_signals_per_week(features: DataFrame, k: int = 3, column: str = "win_pct_diff_3") -> DataFrame:
-    """Per (season, week): the ``k`` rows with the largest absolute ``column``."""
-    w = Window.partitionBy("season", "week").orderBy(
-        F.abs(F.col(column)).desc(), F.col("game_id").asc(), F.col("team").asc()
-    )
-    ranked = features.filter(F.col(column).isNotNull()).withColumn("rank", F.row_number().over(w))
+def strongest_signals_per_week(
+    features: DataFrame, k: int = 3, column: str = "win_pct_diff_3", slices: int = 64
+) -> DataFrame:
+    """Per (season, week): the ``k`` rows with the largest absolute ``column``.
+
+    Two-phase top-k: each week is split into ``slices`` hash slices of
+    ``game_id``, the best ``k`` rows of every slice are kept, and the final
+    ranking runs over at most ``k * slices`` candidates per week. The result
+    is exact, and no task ranks a whole week.
+    """
+    order = [F.abs(F.col(column)).desc(), F.col("game_id").asc(), F.col("team").asc()]
+    rows = features.filter(F.col(column).isNotNull()).withColumn("_slice", F.pmod(F.xxhash64("game_id"), F.lit(slices)))
+    local = rows.withColumn("_r", F.row_number().over(Window.partitionBy("season", "week", "_slice").orderBy(*order)))
+    candidates = local.filter(F.col("_r") <= k)
+    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("season", "week").orderBy(*order)))
     return ranked.filter(F.col("rank") <= k).select(
         "season", "week", F.col("rank").cast("int").alias("rank"), "game_id", "team", "win", column
     )
