@@ -1,10 +1,12 @@
 """Global row numbers in a sort order, without a single-task window.
 
 A ``row_number()`` over an unpartitioned window sorts everything in one task.
-Here rows are ranked inside ordered buckets (a prefix of the sort key, such
-as season and week), bucket sizes are counted, and each bucket's offset is a
-running sum over the small table of bucket counts. Row number = offset +
-rank inside the bucket.
+Here the rows are sorted globally (Spark range-partitions the sort, so even a
+key holding a large share of the rows is split across tasks), each row is
+tagged with its sorted partition and its position inside it, and the tagged
+rows are materialised once so the tags are stable. A running sum over the
+per-partition counts (one row per partition) gives each partition's offset:
+row number = offset + position + 1.
 """
 
 from __future__ import annotations
@@ -14,23 +16,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gameform.session import checkpoint
 
-def numbered(df: DataFrame, order: Sequence[str], bucket_prefix: int = 2, name: str = "row_number") -> DataFrame:
-    """Add ``name``: 1-based position in ``order`` (ascending, nulls first).
+# monotonically_increasing_id() puts the partition index in the upper 31 bits
+# and the position inside the partition in the lower 33 bits.
+POSITION_BITS = 33
 
-    The first ``bucket_prefix`` order columns form the buckets.
-    """
-    order = list(order)
-    bucket, rest = order[:bucket_prefix], order[bucket_prefix:]
-    asc = [F.col(c).asc_nulls_first() for c in order]
-    inside = Window.partitionBy(*bucket).orderBy(*[F.col(c).asc_nulls_first() for c in rest] or asc)
-    ranked = df.withColumn("_rank", F.row_number().over(inside))
-    sizes = df.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_size"))
-    running = Window.orderBy(*[F.col(c).asc_nulls_first() for c in bucket]).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(running), F.lit(0))).drop("_size")
-    joined = ranked.join(offsets, [ranked[c].eqNullSafe(offsets[c]) for c in bucket], "left").select(
-        ranked["*"], offsets["_offset"]
+
+def numbered(df: DataFrame, order: Sequence[str], name: str = "row_number") -> DataFrame:
+    """Add ``name``: the 1-based position of each row in ``order`` (ascending, nulls first)."""
+    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    tagged = checkpoint(
+        ordered.withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    return joined.withColumn(name, (F.col("_offset") + F.col("_rank")).cast("bigint")).drop("_rank", "_offset")
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset"))
+    position = F.col("_id") - F.shiftleft(F.col("_part").cast("bigint"), POSITION_BITS)
+    joined = tagged.join(F.broadcast(offsets), "_part")
+    return joined.withColumn(name, (F.col("_offset") + position + 1).cast("bigint")).drop("_part", "_id", "_offset")

@@ -71,3 +71,16 @@ def test_every_game_gives_two_rows_that_sum_to_zero(spark, data_root):
     per_game = features.groupBy("game_id").agg(F.count(F.lit(1)).alias("n"), F.sum("win_pct_diff_3").alias("s"))
     assert per_game.filter(F.col("n") != 2).count() == 0
     assert per_game.filter(F.abs(F.col("s")) > 1e-12).count() == 0
+
+
+def test_global_numbering_follows_the_order_on_a_hot_key(spark):
+    from gameform.operators.ordering import numbered
+
+    # Made-up rows: one key holds most of them, a third have a null key.
+    ids = spark.range(0, 20000)
+    key = F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.when(F.col("id") < 16000, F.lit(1)).otherwise(F.col("id") % 7))
+    df = ids.select(key.alias("a"), (F.col("id") * 7919 % 20000).alias("b"))
+    out = numbered(df, ["a", "b"]).orderBy("row_number").collect()
+    assert [r["row_number"] for r in out] == list(range(1, 20001))
+    keys = [(r["a"] is not None, r["a"] or 0, r["b"]) for r in out]
+    assert keys == sorted(keys)
