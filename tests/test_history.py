@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -43,7 +44,8 @@ def _plain_window(pdf: pd.DataFrame, depth: int) -> pd.DataFrame:
     return pdf
 
 
-def test_bucketed_lags_equal_a_plain_team_window_on_many_games_per_day(spark):
+@pytest.mark.parametrize("limit", [None, 2])
+def test_bucketed_lags_equal_a_plain_team_window_on_many_games_per_day(spark, limit):
     rng = random.Random(7)
     rows = []
     # One hot team with up to six games a day, a few null days, and two ordinary teams.
@@ -54,7 +56,13 @@ def test_bucketed_lags_equal_a_plain_team_window_on_many_games_per_day(spark):
                 x = None if rng.random() < 0.1 else float(rng.randint(0, 40))
                 rows.append((f"G{d:02d}_{g}_{team}", team, day, x))
     df = spark.createDataFrame(rows, "game_id string, team string, gameday date, x double")
-    got = previous_values(df, ["x"], 4).toPandas()
+    # A limit of 2 rows per bucket forces the sorted-partition buckets; without
+    # partition coalescing the sort keeps eight partitions, so series cross buckets.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = previous_values(df, ["x"], 4, max_bucket_rows=limit).toPandas()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     want = _plain_window(pd.DataFrame(rows, columns=["game_id", "team", "gameday", "x"]), 4)
     merged = got.merge(want, on=["game_id", "team"])
     assert len(merged) == len(rows)
