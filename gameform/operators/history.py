@@ -168,3 +168,21 @@ def add_history(
     df = df.withColumns({lag_col: F.col(prev_name(m, 1)).cast("double") for m, lag_col, _ in measures})
     df = df.withColumns({roll_col: rolling_mean(m, size) for m, _, roll_col in measures})
     return conform(drop_previous(df), TEAM_GAMES_WITH_ROLLING)
+
+
+def lag_features(
+    df: DataFrame, cols: dict[str, str], by: str = "team", order: Sequence[str] = ("gameday", "game_id"), offset: int = 1
+) -> DataFrame:
+    """Add, for each ``{measure: output}``, the measure's value ``offset`` rows earlier in the series."""
+    out = previous_values(df, list(cols), depth=offset, by=by, order=order)
+    out = out.withColumns({name: F.col(prev_name(m, offset)) for m, name in cols.items()})
+    return drop_previous(out)
+
+
+def rolling_features(
+    df: DataFrame, cols: dict[str, str], by: str = "team", order: Sequence[str] = ("gameday", "game_id"), size: int = 3
+) -> DataFrame:
+    """Add, for each ``{measure: output}``, the mean of the ``size`` previous values (null unless all exist)."""
+    out = previous_values(df, list(cols), depth=size, by=by, order=order)
+    out = out.withColumns({name: rolling_mean(m, size) for m, name in cols.items()})
+    return drop_previous(out)

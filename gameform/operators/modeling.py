@@ -93,6 +93,11 @@ def model_rows(features: DataFrame, required: Sequence[str] = MODEL_REQUIRED) ->
     return features.dropna(subset=list(required))
 
 
+def season_split(rows: DataFrame, train: int = TRAIN_SEASON, test: int = TEST_SEASON) -> tuple[DataFrame, DataFrame]:
+    """Time-based hold-out: labelled rows of the training season, all rows of the test season."""
+    return training_rows(rows, train), test_rows(rows, test)
+
+
 def training_rows(rows: DataFrame, season: int = TRAIN_SEASON) -> DataFrame:
     return rows.filter((F.col("season") == season) & F.col("win").isNotNull())
 

@@ -24,8 +24,21 @@ def _side(team: str, opponent: str, points_for: str, points_against: str, rest:
     )
 
 
+def side_projection(games: DataFrame, side: str) -> DataFrame:
+    """One side's team rows (``side`` is 'home' or 'away'), with ``win``."""
+    other = "away" if side == "home" else "home"
+    s = _side(f"{side}_team", f"{other}_team", f"{side}_score", f"{other}_score", f"{side}_rest", int(side == "home"))
+    rows = games.select("game_id", "season", "week", "gameday", s.alias("_s")).select(
+        "game_id", "season", "week", "gameday", "_s.*"
+    )
+    return conform(rows.withColumn("win", win_label("points_for", "points_against")), TEAM_GAMES_BASE)
+
+
 def team_game_rows(games: DataFrame) -> DataFrame:
-    """``team_games_base``: a home row and an away row per game, with ``win``."""
+    """``team_games_base``: a home row and an away row per game, with ``win``.
+
+    Equal to the union of both :func:`side_projection` results, in one scan.
+    """
     home = _side("home_team", "away_team", "home_score", "away_score", "home_rest", 1)
     away = _side("away_team", "home_team", "away_score", "home_score", "away_rest", 0)
     rows = games.select(

@@ -5,11 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 from gameform.operators.games import select_games
+from gameform.operators.history import lag_features, rolling_features
 from gameform.operators.matchups import attach_opponent, model_feature_rows
 from gameform.operators.play_stats import attach_stats, team_game_stats
-from gameform.operators.team_games import team_game_rows
+from gameform.operators.team_games import side_projection, team_game_rows
 from gameform.operators.validation import primary_key_check
-from gameform.sources.raw import PLAY_COLUMNS, SCHEDULE_COLUMNS
+from gameform.plans.features import load_stages
+from gameform.sources.raw import PLAY_COLUMNS, SCHEDULE_COLUMNS, read_schedules
+
+from conftest import same_rows
 
 T0 = dt.datetime(2024, 9, 9, 12, 0, tzinfo=dt.timezone.utc)
 SCHEDULE_DDL = ", ".join(f"{c} {t}" for c, t in SCHEDULE_COLUMNS.items())
@@ -102,8 +106,6 @@ def test_opponent_columns_and_opposite_differentials(spark):
 
 
 def test_model_feature_rows_keep_row_count_and_sum_to_zero(spark, odd):
-    from gameform.plans.features import load_stages
-
     stages = load_stages(spark, odd)
     rolling = stages.team_games_with_rolling
     features = model_feature_rows(rolling)
@@ -112,3 +114,18 @@ def test_model_feature_rows_keep_row_count_and_sum_to_zero(spark, odd):
     for r in sums:
         for v in (r["sum(win_pct_diff_3)"], r["sum(point_diff_gap_3)"]):
             assert v is None or abs(v) < 1e-9
+
+
+def test_side_projections_union_to_the_team_rows(spark, odd):
+    games = select_games(read_schedules(spark, odd))
+    both = side_projection(games, "home").unionByName(side_projection(games, "away"))
+    same_rows(both.toPandas(), team_game_rows(games).toPandas())
+
+
+def test_lag_and_rolling_features_on_one_series(spark):
+    rows = [(f"g{i}", "A", dt.date(2024, 9, 1) + dt.timedelta(days=i), float(i)) for i in range(5)]
+    df = spark.createDataFrame(rows, "game_id string, team string, gameday date, x double")
+    lagged = [r["px"] for r in lag_features(df, {"x": "px"}).orderBy("game_id").collect()]
+    rolled = [r["rx"] for r in rolling_features(df, {"x": "rx"}, size=2).orderBy("game_id").collect()]
+    assert lagged == [None, 0.0, 1.0, 2.0, 3.0]
+    assert rolled == [None, None, 0.5, 1.5, 2.5]
