@@ -1,10 +1,10 @@
 """Exploratory statistics of the feature table, and the numbers behind its charts.
 
-Every statistic is one aggregate pass (partial per partition, merged once)
+Most statistics are one aggregate pass (partial per partition, merged once)
 whose single wide result row is reshaped into a long table with
 ``inline(array(struct, ...))``. Fixed label sets (outcomes, bins, histogram
-bins) come from conditional aggregates, so empty groups still appear without
-joining a label grid.
+bins) come from conditional aggregates or from a small label grid joined on
+its keys, so empty groups still appear.
 
 Quantiles interpolate linearly between order statistics at p*(n-1). Exact
 quantiles use rank selection with bounded memory
@@ -34,12 +34,9 @@ def _key(name: str) -> str:
     return "".join(ch if ch.isalnum() else "_" for ch in name)
 
 
-def quantiles(c: Column, probs: Sequence[float], approx: bool = False) -> Column:
-    """Array of quantiles of ``c`` (nulls skipped): exact interpolated or approximate."""
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    if approx:
-        return F.percentile_approx(c, arr, APPROX_ACCURACY)
-    return F.percentile(c, arr)
+def approx_quantiles(c: Column, probs: Sequence[float]) -> Column:
+    """Array of approximate quantiles of ``c`` (nulls skipped; rank error at most n / accuracy)."""
+    return F.percentile_approx(c, F.array(*[F.lit(float(p)) for p in probs]), APPROX_ACCURACY)
 
 
 def exploration_rows(features: DataFrame, required: Sequence[str] = EXPLORATION_REQUIRED) -> DataFrame:
@@ -72,7 +69,7 @@ def summary_stats(df: DataFrame, cols: Sequence[str] = EXPLORATION_COLUMNS, appr
             F.max(x).alias(f"{k}__max"),
         ]
         if approx:
-            aggs.append(quantiles(x, QUARTILES, approx=True).alias(f"{k}__q"))
+            aggs.append(approx_quantiles(x, QUARTILES).alias(f"{k}__q"))
     wide = df.agg(*aggs)
     rows = [
         F.struct(
@@ -227,7 +224,7 @@ def _box_grid(df: DataFrame, cols: Sequence[str], approx: bool) -> DataFrame:
         for label, code in OUTCOMES:
             x = F.when(F.col("win") == code, F.col(c).cast("double"))
             name = f"{_key(c)}__{label}"
-            aggs += [F.count(x).alias(f"{name}__n"), quantiles(x, QUARTILES, approx).alias(f"{name}__q")]
+            aggs += [F.count(x).alias(f"{name}__n"), approx_quantiles(x, QUARTILES).alias(f"{name}__q")]
             rows.append(
                 F.struct(
                     F.lit(c).alias("column"),
