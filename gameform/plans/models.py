@@ -1,9 +1,9 @@
 """Model job: fit every feature set on 2024, score 2025, rank, report.
 
 :func:`fit_models` builds the model rows once (feature rows with full
-rolling history), cuts their lineage with a reliable checkpoint in the shared
-folder, fits the preprocessing and one logistic model per feature set, and
-keeps only fitted numbers on the driver. The query functions below are views
+rolling history), materialises them as a table in the shared folder (cutting
+their lineage), fits the preprocessing and one logistic model per feature
+set, and keeps only fitted numbers on the driver. The query functions below are views
 of one such run.
 
 The best model is chosen on the test season, so its reported accuracy is
@@ -108,13 +108,18 @@ class ModelRun:
         return df.orderBy(F.col("coefficient").desc(), F.col("position").asc()).select("feature", "coefficient")
 
 
-def fit_models(spark: SparkSession, source_dir: str) -> ModelRun:
-    """Build the model rows, fit preprocessing and every feature set's model."""
+def _model_inputs(spark: SparkSession, source_dir: str) -> tuple[list[FeatureSet], list[str], DataFrame]:
+    """Feature sets, their distinct inputs, and the model rows materialised once."""
     sets = feature_sets_from(read_feature_sets(spark, source_dir))
     used = list(dict.fromkeys(f for fs in sets for f in fs.features))
-    features = load_features(spark, source_dir)
     keep = list(dict.fromkeys(KEY_COLUMNS + MODEL_REQUIRED + used + ["win_pct_diff_3"]))
-    rows = checkpoint(model_rows(features).select(*keep))
+    rows = checkpoint(model_rows(load_features(spark, source_dir)).select(*keep))
+    return sets, used, rows
+
+
+def fit_models(spark: SparkSession, source_dir: str) -> ModelRun:
+    """Build the model rows, fit preprocessing and every feature set's model."""
+    sets, used, rows = _model_inputs(spark, source_dir)
     train = training_rows(rows)
     test = test_rows(rows)
     prep = fit_preprocessing(train, used)
@@ -127,20 +132,16 @@ def fit_models(spark: SparkSession, source_dir: str) -> ModelRun:
 
 def training_medians(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training-season median of every feature of every feature set."""
-    sets = feature_sets_from(read_feature_sets(spark, source_dir))
-    used = list(dict.fromkeys(f for fs in sets for f in fs.features))
-    train = training_rows(model_rows(load_features(spark, source_dir)))
-    prep = fit_preprocessing(train, used)
+    sets, used, rows = _model_inputs(spark, source_dir)
+    prep = fit_preprocessing(training_rows(rows), used)
     rows = [(fs.name, f, prep.medians[f]) for fs in sets for f in fs.features]
     return spark.createDataFrame(rows, "model_name string, feature string, median double")
 
 
 def scaling_parameters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training-season centre and scale of every model input after median filling."""
-    sets = feature_sets_from(read_feature_sets(spark, source_dir))
-    used = list(dict.fromkeys(f for fs in sets for f in fs.features))
-    train = training_rows(model_rows(load_features(spark, source_dir)))
-    prep = fit_preprocessing(train, used)
+    sets, used, rows = _model_inputs(spark, source_dir)
+    prep = fit_preprocessing(training_rows(rows), used)
     rows = [(fs.name, f, prep.means[f], prep.scales[f]) for fs in sets for f in fs.features]
     return spark.createDataFrame(rows, "model_name string, feature string, mean double, scale double")
 
