@@ -60,8 +60,9 @@ def exact_quantiles(
         vals = checkpoint(vals)
     counts = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
     result, covered = _select(vals, counts, groups, probs, accuracy, whole=False)
-    missed = checkpoint(counts.join(covered, groups, "left_anti"))
+    missed = counts.join(covered, groups, "left_anti")
     if missed.limit(1).count() > 0:
+        missed = checkpoint(missed)
         redo, _ = _select(vals.join(missed.select(*groups), groups, "left_semi"), missed, groups, probs, accuracy, whole=True)
         result = result.join(missed.select(*groups), groups, "left_anti").unionByName(redo)
     return result.select(*groups, F.col("n").cast("bigint").alias("n"), "q")
