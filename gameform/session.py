@@ -34,25 +34,34 @@ def local_session(app_name: str = "gameform", cores: str = "*", shuffle_partitio
     )
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and landed intermediate tables.
 
     Reads ``spark.checkpoint.dir`` from the session (or the context's
-    checkpoint folder). When neither is set and the master is local, a fresh
-    temporary folder is made and registered; on a cluster a missing setting is
-    an error, because a machine-local folder is not visible to executors.
+    checkpoint folder on a classic session). When neither is set and the
+    master is local, one temporary folder per application is made; on a
+    cluster a missing setting is an error, because a machine-local folder is
+    not visible to executors.
     """
-    sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
-        configured = tempfile.mkdtemp(prefix="gameform-checkpoint-")
-    sc.setCheckpointDir(configured)
-    return sc._jsc.sc().getCheckpointDir().get()
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if configured:
+        return configured.rstrip("/")
+    try:
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        if current.isDefined():
+            return current.get()
+    except Exception:
+        pass
+    master = spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
+    app = spark.conf.get("spark.app.id", "local")
+    if app not in _LOCAL_DIRS:
+        _LOCAL_DIRS[app] = tempfile.mkdtemp(prefix="gameform-checkpoint-")
+    return _LOCAL_DIRS[app]
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
