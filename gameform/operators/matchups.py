@@ -6,10 +6,11 @@ is none. Differentials are own minus opponent value, so the two rows of a
 game carry opposite differentials.
 
 Scale: instead of a self-join, which would compute the history stage twice
-and shuffle both copies, the rows of a game meet in one window over
-``game_id`` (normally two rows). Each row filters the game's rows for its
-opponent; several matches (differing records kept for one game) give one
-output row each, like a left join, and no match keeps the row with nulls.
+and shuffle both copies, the two sides of a game meet in one window keyed by
+the game and its pair of teams, and each reads the other's values with
+conditional aggregates. The work is linear in the rows of a game and no row
+is duplicated (should one game keep several records for a side, the largest
+value is taken).
 """
 
 from __future__ import annotations
@@ -30,18 +31,22 @@ def attach_opponent(
     team: str = "team",
     opponent: str = "opponent",
 ) -> DataFrame:
-    """Add ``prefix + c`` for each of ``cols``: the opponent row's value in the same game."""
-    cols = list(cols)
-    sides = F.collect_list(F.struct(F.col(team).alias("_side"), *[F.col(c) for c in cols])).over(
-        Window.partitionBy(game)
-    )
-    with_sides = df.withColumn("_sides", sides)
-    matches = F.filter(F.col("_sides"), lambda s: s["_side"] == F.col(opponent))
-    exploded = with_sides.select("*", F.explode_outer(matches).alias("_opp"))
-    return exploded.select(
-        *[F.col(c) for c in df.columns],
-        *[F.col("_opp")[c].alias(prefix + c) for c in cols],
-    )
+    """Add ``prefix + c`` for each of ``cols``: the opponent row's value in the same game.
+
+    Rows meet in a window keyed by the game and the (sorted) pair of sides;
+    each side reads the other side's value with a conditional maximum, so
+    nothing is collected and every input row gives exactly one output row.
+    """
+    t, o = F.col(team), F.col(opponent)
+    low, high = F.least(t, o), F.greatest(t, o)
+    pair = Window.partitionBy(F.col(game), low, high)
+    paired = t.isNotNull() & o.isNotNull()
+    values = {}
+    for c in cols:
+        from_high = F.max(F.when(t == high, F.col(c))).over(pair)
+        from_low = F.max(F.when(t == low, F.col(c))).over(pair)
+        values[prefix + c] = F.when(paired, F.when(t == low, from_high).otherwise(from_low))
+    return df.withColumns(values)
 
 
 def matchup_differentials(df: DataFrame, pairs=DIFFERENTIALS, prefix: str = "opp_") -> DataFrame:
