@@ -76,3 +76,10 @@ def test_feature_plan_pushes_filters_and_prunes_columns(spark, odd):
     assert "PushedFilters: [IsNotNull(season_type), EqualTo(season_type,REG), IsNotNull(posteam), In(play_type, [pass,run])" in plan
     assert "play_text" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_feature_plan_collects_nothing_and_stays_in_the_jvm(spark, odd):
+    plan = load_features(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "_bucket" in plan
