@@ -64,7 +64,6 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def _words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Words:
     n = len(data)
-    data = LOWER[data]
     inside = np.zeros(n + 1, bool)
     inside[:n] = word_bytes[data]
     begins = inside[:n].copy()
@@ -81,8 +80,8 @@ def _words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Wor
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
-def text_words(texts: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray) -> Iterator[Words]:
-    """Words of every text in order, ASCII letters lowered, in slices of consecutive texts; a null text has none."""
+def text_words(texts: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray, lower: bool = True) -> Iterator[Words]:
+    """Words of every text in order, in slices of consecutive texts; a null text has none. ``lower`` folds A-Z."""
     for chunk in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
         chunk = chunk.cast(pa.large_string()).fill_null("")
         _, offsets, data = chunk.buffers()
@@ -91,7 +90,8 @@ def text_words(texts: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray) -> Ite
         i = 0
         while i < len(chunk):
             j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + SLICE_BYTES, "right")) - 1)
-            yield _words(raw[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], word_bytes)
+            data = raw[offsets[i] : offsets[j]]
+            yield _words(LOWER[data] if lower else data, offsets[i : j + 1] - offsets[i], word_bytes)
             i = j
 
 
