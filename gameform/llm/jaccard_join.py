@@ -85,6 +85,19 @@ def _possible(percent: int) -> Column:
     return F.least(n - F.col("pos"), m - F.col("at")) >= _needed(n, m, percent)
 
 
+def _promising(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose rarest runs leave a link possible.
+
+    Of K common runs, the c-th in rarity has at most c - 1 + n - K runs of its set before it. So a pair that links has a
+    known number of common runs among the rarest ones of both sets. Texts that share only a passage fail here.
+    """
+    side = lambda key, n, head: distinct.select(F.col("set_key").alias(key), F.col("n").alias(n), F.col("head").alias(head))
+    needed = _needed(F.col("n"), F.col("m"), percent)
+    least = F.least(F.size("x") - F.col("n") + needed, F.size("y") - F.col("m") + needed)
+    found = pairs.join(side("a", "n", "x"), "a").join(side("b", "m", "y"), "b")
+    return checkpoint(found.where(F.size(F.array_intersect("x", "y")) >= least).select("a", "b"))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose whole sets reach the similarity. Only texts of these pairs are read again."""
     keys = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
@@ -153,14 +166,15 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
         .mapInArrow(rarest, f"doc_id {id_type}, text_key long, set_key long, n int, head array<long>")
     )
-    entries = sets.where("n > 0").dropDuplicates(["set_key"]).select("set_key", "n", F.posexplode("head").alias("pos", "run"))
+    distinct = checkpoint(sets.where("n > 0").dropDuplicates(["set_key"]).select("set_key", "n", "head"))
+    entries = distinct.select("set_key", "n", F.posexplode("head").alias("pos", "run"))
     lists = entries.groupBy("run").agg(F.min(F.struct("pos", "set_key", "n")).alias("hub"), F.count("*").alias("length"))
     lists = checkpoint(lists.where("length > 1").select("run", F.col("hub.pos").alias("at"), F.col("hub.set_key").alias("hub"), F.col("hub.n").alias("m")))
     index = checkpoint(entries.join(lists, "run"))
 
     pairs = index.where("set_key != hub").where(_possible(percent))
-    pairs = checkpoint(pairs.select(F.greatest("set_key", "hub").alias("a"), F.least("set_key", "hub").alias("b")).distinct())
-    links = checkpoint(_linked(pairs, sets, texts, size, percent))
+    pairs = pairs.select(F.greatest("set_key", "hub").alias("a"), F.least("set_key", "hub").alias("b")).distinct()
+    links = checkpoint(_linked(_promising(pairs, distinct, percent), sets, texts, size, percent))
     roots = connected_groups(links)
 
     root_of = lambda key, name: roots.select(F.col("key").alias(key), F.col("root").alias(name))
@@ -180,7 +194,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .where("root != other_root and other != hub and set_key != other_hub").where(_possible(percent))
         .select(F.greatest("set_key", "other").alias("a"), F.least("set_key", "other").alias("b")).distinct()
     )
-    rest = checkpoint(rest)
+    rest = _promising(rest, distinct, percent)
     if not rest.isEmpty():
         roots = connected_groups(links.union(_linked(rest, sets, texts, size, percent)))
 
