@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from gameform.session import checkpoint
 
 FOLDS = 3
+#: Labelled documents that the chain learns from, at most; drawn by a hash of their ids.
+LABELLED = 20_000
 #: Words that the classifiers look at, at most.
 VOCABULARY = 2000
 #: A word is looked at if it tells a category's documents from others with this chi-squared value and in so many documents.
@@ -75,12 +77,14 @@ def score(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str
     ``labels`` has ``doc_id`` and a 0/1 column per category; the chain follows the order of ``categories``. Returns one
     row per input row: ``doc_id`` and ``<category>_score``. Null texts are empty. Rows with a null label are not
     learned from; a category of which the labels hold only one kind gets that kind's value as score, and null if there is
-    no label. Training uses all labelled rows; only words, model weights and counts reach the driver, all of fixed size.
+    no label. At most ``LABELLED`` labelled rows are learned from; all rows are scored. Only words, model weights and counts
+    reach the driver, all of fixed size.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), features_of(F.col(text_col)).alias("words"))
     known = labels.dropna(subset=["doc_id", *categories]).groupBy(F.col("doc_id").alias("label_id")).agg(
         *[F.max(c).cast("double").alias(c) for c in categories]
     )
+    known = F.broadcast(known.orderBy(F.xxhash64("label_id"), "label_id").limit(LABELLED))
     training = checkpoint(texts.join(known, F.col("doc_id") == F.col("label_id")).withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS))).drop("label_id"))
     vocabulary = telling_words(training, categories) or [" "]
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
