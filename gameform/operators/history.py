@@ -21,12 +21,7 @@ is already a stored table, it is materialised once in the shared folder, so
 the upstream plan (the play aggregate) runs once and a lost executor
 recomputes only from that table.
 
-Day buckets are bounded by one team's games on one day. One aggregate checks
-the largest bucket (a single number reaches the driver); if it exceeds
-``max_bucket_rows``, the rows are re-bucketed by a global sort instead:
-Spark range-partitions the sort, so each sorted partition, and with it each
-(team, partition) bucket, stays bounded whatever the skew. The day buckets
-stay the default because they need one shuffle less.
+A bucket holds one team's games of one day, so its size does not grow with the length of the series.
 """
 
 from __future__ import annotations
@@ -42,8 +37,6 @@ from gameform.session import checkpoint
 
 # Sentinel bucket for rows without a game day; below every real date's day number.
 NULL_BUCKET = -(2**31)
-# Largest (team, day) bucket handled by the day buckets before switching to sorted buckets.
-MAX_BUCKET_ROWS = 1_000_000
 
 
 def day_bucket(c: str = "gameday") -> Column:
@@ -63,7 +56,6 @@ def previous_values(
     order: Sequence[str] = ("gameday", "game_id"),
     bucket: Column | None = None,
     materialize: bool = True,
-    max_bucket_rows: int | None = MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Add ``_<measure>__prev<i>`` for i in 1..depth: the value i rows earlier in the series.
 
@@ -71,9 +63,7 @@ def previous_values(
     ``bucket`` must be non-null and non-decreasing along that order; it
     defaults to the day number of the first order column. With
     ``materialize`` the input is checkpointed first (see the module notes);
-    pass False when ``df`` is a stored table. Buckets larger than
-    ``max_bucket_rows`` switch the operator to sorted-partition buckets
-    (None keeps the given buckets).
+    pass False when ``df`` is a stored table.
     """
     measures = list(measures)
     bucket = day_bucket(order[0]) if bucket is None else bucket
@@ -82,9 +72,6 @@ def previous_values(
     rows = df.withColumn("_bucket", bucket)
     if materialize:
         rows = checkpoint(rows)
-    if max_bucket_rows is not None and _largest_bucket(rows, by) > max_bucket_rows:
-        rows = _sorted_buckets(rows.drop("_bucket"), by, order)
-        order_cols = [F.col("_seq")]
     in_bucket = Window.partitionBy(by, "_bucket").orderBy(*order_cols)
     whole_bucket = Window.partitionBy(by, "_bucket")
     rows = rows.withColumns(
@@ -114,30 +101,12 @@ def previous_values(
                 expr = expr.when(pos == p, F.col(f"_{m}__carry{i - p + 1}"))
             values[prev_name(m, i)] = expr
     out = joined.withColumns(values)
-    helper = ["_bucket", "_pos", "_n", "_seq"]
+    helper = ["_bucket", "_pos", "_n"]
     helper += [f"_{m}__lag{i}" for m in measures for i in range(1, depth + 1)]
     helper += [f"_{m}__carry{j}" for m in measures for j in range(1, depth + 1)]
     return out.drop(*helper)
 
 
-def _largest_bucket(rows: DataFrame, by: str) -> int:
-    """Rows in the largest (series, bucket) group; one aggregate, one number to the driver."""
-    top = rows.groupBy(by, "_bucket").agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows")).first()[0]
-    return int(top or 0)
-
-
-def _sorted_buckets(rows: DataFrame, by: str, order: Sequence[str]) -> DataFrame:
-    """Bucket rows by their partition of a global sort on (by, order); ``_seq`` keeps the order.
-
-    The tags are materialised once so that both reads of the rows see the
-    same buckets.
-    """
-    ordered = rows.orderBy(F.col(by).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order])
-    return checkpoint(
-        ordered.withColumns({"_bucket": F.spark_partition_id().cast("bigint"), "_seq": F.monotonically_increasing_id()})
-    )
-
-
 def rolling_mean(measure: str, size: int) -> Column:
     """Mean of the ``size`` previous values, null unless all are present.
 

@@ -58,9 +58,9 @@ def counted_plays(plays: DataFrame, season_type: str = "REG", play_types=("run",
         "fumble_lost",
     )
     # Rows sharing a play_id are identical copies, so dropping exact repeats
-    # keeps one row per play; grouping on the columns alone lets the repeat
-    # removal run as a hash aggregate with map-side combine.
-    return clean_play_values(kept).distinct()
+    # keeps one row per play. Partitioned by game, the plays are shuffled once:
+    # the aggregate per game and team that follows runs in place.
+    return clean_play_values(kept).repartition("game_id").distinct()
 
 
 def aggregate_team_plays(counted: DataFrame) -> DataFrame:

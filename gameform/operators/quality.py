@@ -27,6 +27,7 @@ def matchup_symmetry(features: DataFrame, tolerance: float = SUM_TOLERANCE) -> D
         F.max("opponent").alias("_o1"),
         F.count("team").alias("_nt"),
         F.count("opponent").alias("_no"),
+        F.count_if(F.col("team") == F.col("opponent")).alias("_own"),
     ]
     for d, _ in DIFFERENTIALS:
         aggs += [F.count(d).alias(f"_{d}_n"), F.sum(d).alias(f"_{d}_s")]
@@ -35,6 +36,7 @@ def matchup_symmetry(features: DataFrame, tolerance: float = SUM_TOLERANCE) -> D
         (F.col("rows") == 2)
         & (F.col("_nt") == 2)
         & (F.col("_no") == 2)
+        & (F.col("_own") == 0)
         & (F.col("_t0") != F.col("_t1"))
         & (F.col("_t0") == F.col("_o0"))
         & (F.col("_t1") == F.col("_o1"))

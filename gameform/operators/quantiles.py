@@ -1,23 +1,9 @@
-"""Exact interpolated quantiles with bounded memory, by rank selection.
+"""Exact interpolated quantiles with bounded memory, by counting values.
 
-The quantile p of n values is the linear interpolation between the order
-statistics at ranks floor(h) and floor(h) + 1 (0-based), with h = p * (n - 1).
-An exact ``percentile`` aggregate keeps a count per distinct value of every
-group, which a very large table cannot afford. Here:
-
-1. one aggregate counts each group; groups of at most ``accuracy`` values
-   are ranked whole;
-2. for larger groups, ``percentile_approx`` (rank error at most n / accuracy)
-   gives values just below and just above each target rank, at p -+ 3 /
-   accuracy, which by that bound enclose both order statistics;
-3. a second pass counts the values below each lower bracket exactly and keeps
-   only the values inside the bracket, about 6n / accuracy rows per group and
-   quantile;
-4. a window over those bracket rows ranks them, and the two order statistics
-   are read off and interpolated.
-
-Bracket coverage is verified from the exact counts; any group whose bracket
-missed is redone once, ranked whole, so the result is always exact.
+The quantile p of n values is the linear interpolation between the order statistics at ranks floor(h) and floor(h) + 1
+(0-based), with h = p * (n - 1). Equal values are counted first, so a column of few values is a table of few rows. The
+counts are then sorted over all tasks by group and value, each task adds up its own part, and one row per group and task
+gives the parts' offsets. A group of any size is therefore spread over as many tasks as its distinct values need.
 """
 
 from __future__ import annotations
@@ -29,114 +15,42 @@ from pyspark.sql import functions as F
 
 from gameform.session import checkpoint
 
-DEFAULT_ACCURACY = 100_000
 
+def value_counts(df: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
+    """Count of every distinct non-null value per group, tagged with its part ``_part`` of the sort by group and value."""
+    counts = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    counts = counts.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # Written once, so that all later reads see the same parts.
+    return checkpoint(counts.repartitionByRange(*groups, "_v").withColumn("_part", F.spark_partition_id()))
 
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    groups: Sequence[str],
-    probs: Sequence[float],
-    accuracy: int = DEFAULT_ACCURACY,
-    materialize: bool = True,
-) -> DataFrame:
-    """Per group with values: ``n`` (non-null values) and ``q``, the array of exact quantiles.
 
-    The values are read several times (counts, brackets, ranks), so unless
-    ``materialize`` is off they are checkpointed once in the shared folder.
+def exact_quantiles(df: DataFrame, value: str, groups: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Per group with values: ``n`` (non-null values) and ``q``, the array of exact quantiles.
 
-    ``groups`` must name at least one column; groups without a non-null
-    value are absent (callers join from their own label grid). The per-round tables (one row per group and quantile) are
-    joined to the values and broadcast by adaptive execution when small, so a
-    group holding most rows is never shuffled into one task; only its bracket
-    rows are.
+    ``groups`` must name at least one column; groups without a non-null value are absent (callers join from their own
+    label grid).
     """
     groups = list(groups)
     if not groups:
         raise ValueError("exact_quantiles needs at least one group column")
-    probs = [float(p) for p in probs]
-    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    if materialize:
-        vals = checkpoint(vals)
-    counts = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
-    result, covered = _select(vals, counts, groups, probs, accuracy, whole=False)
-    missed = counts.join(covered, groups, "left_anti")
-    if missed.limit(1).count() > 0:
-        missed = checkpoint(missed)
-        redo, _ = _select(vals.join(missed.select(*groups), groups, "left_semi"), missed, groups, probs, accuracy, whole=True)
-        result = result.join(missed.select(*groups), groups, "left_anti").unionByName(redo)
-    return result.select(*groups, F.col("n").cast("bigint").alias("n"), "q")
-
-
-def _select(vals: DataFrame, counts: DataFrame, groups: list[str], probs: list[float], accuracy: int, whole: bool):
-    """One selection round: (quantiles per group, groups whose brackets cover every target)."""
-    margin = 3.0 / accuracy
-    large = F.col("n") > accuracy
-    if whole:
-        bounds = counts.select(*groups, "n", F.lit(None).cast("array<double>").alias("_lo"), F.lit(None).cast("array<double>").alias("_hi"))
-    else:
-        lo = F.array(*[F.lit(max(p - margin, 0.0)) for p in probs])
-        hi = F.array(*[F.lit(min(p + margin, 1.0)) for p in probs])
-        approx = (
-            vals.join(counts.filter(large).select(*groups), groups, "left_semi")
-            .groupBy(*groups)
-            .agg(F.percentile_approx("_v", lo, accuracy).alias("_lo"), F.percentile_approx("_v", hi, accuracy).alias("_hi"))
-        )
-        bounds = counts.join(approx, groups, "left")
-
-    edges = bounds.select(
-        *groups,
-        "n",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("_i"),
-                        (F.lit(p) * (F.col("n") - 1).cast("double")).alias("_h"),
-                        F.col("_lo")[i].alias("_lo"),
-                        F.col("_hi")[i].alias("_hi"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ),
-    ).withColumn("_k", F.floor("_h").cast("bigint"))
-
-    inside = (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))) & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
-    tagged = vals.join(edges, groups)
-    tally = tagged.groupBy(*groups, "_i").agg(
-        F.count_if(F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))).alias("_below"),
-        F.count_if(inside).alias("_inside"),
-    )
-    ranked = (
-        tagged.filter(inside)
-        .select(*groups, "_i", "_v")
-        .withColumn("_rn", F.row_number().over(Window.partitionBy(*groups, "_i").orderBy("_v")))
-    )
-    located = ranked.join(tally, [*groups, "_i"]).join(edges, [*groups, "_i"])
-    rank0 = F.col("_below") + F.col("_rn") - 1
-    upper = F.least(F.col("_k") + 1, F.col("n") - 1)
-    picked = located.filter((rank0 == F.col("_k")) | (rank0 == upper)).groupBy(*groups, "_i").agg(
-        F.max(F.when(rank0 == F.col("_k"), F.col("_v"))).alias("_a"),
-        F.max(F.when(rank0 == upper, F.col("_v"))).alias("_b"),
-        F.first("_h").alias("_h"),
-        F.first("_k").alias("_k"),
-        F.first("n").alias("n"),
-    )
-    value = F.col("_a") + (F.col("_h") - F.col("_k").cast("double")) * (F.col("_b") - F.col("_a"))
-    result = (
-        picked.filter(F.col("_a").isNotNull() & F.col("_b").isNotNull())
-        .groupBy(*groups)
-        .agg(
-            F.first("n").alias("n"),
-            F.sort_array(F.collect_list(F.struct(F.col("_i"), value.alias("_q")))).alias("_qs"),
-            F.count(F.lit(1)).alias("_found"),
-        )
-        .filter(F.col("_found") == len(probs))
-        .select(*groups, "n", F.transform("_qs", lambda s: s["_q"]).alias("q"))
+    counts = value_counts(df, value, groups)
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counts.groupBy(*groups, "_part").agg(F.sum("_c").alias("_rows"))
+    parts = parts.withColumns(
+        {"_before": F.coalesce(F.sum("_rows").over(earlier), F.lit(0)), "n": F.sum("_rows").over(Window.partitionBy(*groups))}
     )
-    ok = tally.join(edges, [*groups, "_i"]).filter(
-        (F.col("_below") <= F.col("_k")) & (F.col("_below") + F.col("_inside") >= F.least(F.col("_k") + 2, F.col("n")))
+    within = Window.partitionBy(*groups, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("_upto", F.sum("_c").over(within)).join(parts.drop("_rows"), [*groups, "_part"])
+    last = F.col("_before") + F.col("_upto")
+
+    def at(rank):
+        """The value at a 0-based rank."""
+        return F.max(F.when((last > rank) & (last - F.col("_c") <= rank), F.col("_v")))
+
+    heights = [F.lit(float(p)) * (F.col("n") - 1).cast("double") for p in probs]
+    found = ranked.groupBy(*groups, "n").agg(
+        *[at(F.floor(h)).alias(f"_a{i}") for i, h in enumerate(heights)],
+        *[at(F.least(F.floor(h) + 1, F.col("n") - 1)).alias(f"_b{i}") for i, h in enumerate(heights)],
     )
-    covered = ok.groupBy(*groups).agg(F.count(F.lit(1)).alias("_ok")).filter(F.col("_ok") == len(probs)).select(*groups)
-    return result, covered
+    values = [F.col(f"_a{i}") + (h - F.floor(h)) * (F.col(f"_b{i}") - F.col(f"_a{i}")) for i, h in enumerate(heights)]
+    return found.select(*groups, F.col("n").cast("bigint").alias("n"), F.array(*values).alias("q"))

@@ -174,14 +174,19 @@ def best_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame([(name, n, acc)], "model_name string, n_features int, accuracy double")
 
 
-def holdout_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Best model's predictions for every test row, with the keys the dashboard needs."""
-    return fit_models(spark, source_dir).best_predictions()
-
-
-def model_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Best model's weights on standardised inputs, largest first."""
-    return fit_models(spark, source_dir).coefficients()
+def holdout_predictions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the best model's predictions for every test row, with the keys the dashboard needs."""
+    path = join_path(out_dir or run_dir(spark, "models"), "best_model_test_predictions")
+    parquet_sink(fit_models(spark, source_dir).best_predictions(), path)
+    return spark.read.parquet(path)
+
+
+def model_coefficients(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the best model's weights on standardised inputs, largest first."""
+    path = join_path(out_dir or run_dir(spark, "models"), "best_model_coefficients")
+    # One row per feature of a model: one file, which keeps the order.
+    parquet_sink(fit_models(spark, source_dir).coefficients().coalesce(1), path)
+    return spark.read.parquet(path)
 
 
 def extreme_coefficients(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:

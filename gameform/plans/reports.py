@@ -22,7 +22,7 @@ from gameform.sources.raw import read_plays, read_schedules, read_teams
 
 def report_home_win_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Win rate of home and away sides over all feature rows."""
-    return reports.home_win_rate(load_features(spark, source_dir))
+    return reports.home_win_rate(load_stages(spark, source_dir).team_games_base)
 
 
 def report_form_by_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def report_epa_by_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_team_win_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Win rate and team rows per team, best first."""
-    return reports.team_win_rate(load_features(spark, source_dir))
+    return reports.team_win_rate(load_stages(spark, source_dir).team_games_base)
 
 
 def report_strongest_signals(spark: SparkSession, source_dir: str) -> DataFrame:

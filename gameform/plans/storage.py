@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gameform.operators.ordering import numbered
 from gameform.plans import exploration, models
 from gameform.plans.features import load_features, load_stages, write_stages
-from gameform.schemas import MODEL_FEATURES
+from gameform.schemas import MODEL_FEATURES, STAGES
 from gameform.session import join_path, run_dir
 from gameform.sources import catalog, ingest
 from gameform.sources.raw import read_plays, read_schedules
@@ -29,10 +29,18 @@ def season_ingest(
     return ingest.landed_counts(ingest.season_ingest(spark, source_dir, dest_dir, seasons))
 
 
-def export_stage_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the feature table as headed CSV, read it back with the declared types."""
+def export_stage_csv(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, stage: str = "model_features"
+) -> DataFrame:
+    """Write the table of ``stage`` as headed CSV, read it back with the declared types.
+
+    Of the feature table only the keys, the label and two differentials are returned.
+    """
     out_dir = out_dir or run_dir(spark, "csv")
-    path = join_path(out_dir, "model_features")
+    path = join_path(out_dir, stage)
+    if stage != "model_features":
+        csv_sink(getattr(load_stages(spark, source_dir), stage), path, STAGES[stage])
+        return csv_scan(spark, path, STAGES[stage])
     csv_sink(load_features(spark, source_dir), path, MODEL_FEATURES)
     back = csv_scan(spark, path, MODEL_FEATURES)
     return back.select("game_id", "team", "gameday", "win", "win_pct_diff_3", "epa_diff_3")

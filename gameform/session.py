@@ -49,12 +49,9 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
         return configured.rstrip("/")
-    try:
-        current = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if current.isDefined():
-            return current.get()
-    except Exception:
-        pass
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     master = spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")

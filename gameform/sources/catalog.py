@@ -37,10 +37,8 @@ def create_report_tables(spark: SparkSession, database: str, location: str) -> N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     for name in REPORT_TABLES:
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.sql(
-            f"CREATE TABLE `{database}`.`{name}` ({_ddl(STAGES[name])}) USING parquet "
-            f"LOCATION '{join_path(location, name)}'"
-        )
+        # A managed table: dropping it removes its rows, so the new one is empty.
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({_ddl(STAGES[name])}) USING parquet")
 
 
 def load_report_tables(

@@ -14,6 +14,7 @@ from gameform.schemas import conform, struct_type
 # Nulls are written as empty unquoted fields and empty strings as a quoted "".
 CSV_NULL = ""
 CSV_EMPTY = '""'
+CSV_FILE_ROWS = 1_000_000
 # On reading, the parser reports an unquoted empty field as this marker (a
 # Unicode noncharacter never found in valid text), which then reads as null,
 # while a quoted empty field stays an empty string.
@@ -42,6 +43,10 @@ def csv_sink(df: DataFrame, path: str, columns: list[tuple[str, str]] | None = N
         .option("encoding", "UTF-8")
         .option("nullValue", CSV_NULL)
         .option("emptyValue", CSV_EMPTY)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        # Text may hold line breaks, so a file is read by one task and must stay small.
+        .option("maxRecordsPerFile", CSV_FILE_ROWS)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
@@ -55,6 +60,7 @@ def csv_scan(spark: SparkSession, path: str, columns: list[tuple[str, str]]) ->
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("mode", "FAILFAST")
+        .option("multiLine", True)
         .option("nullValue", CSV_READ_NULL)
         .option("emptyValue", "")
         .option("dateFormat", "yyyy-MM-dd")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from gameform.operators.quantiles import exact_quantiles
+from gameform.operators.quantiles import exact_quantiles, value_counts
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -17,7 +17,7 @@ def test_bracketed_selection_is_exact_on_large_groups_with_ties(spark):
     rows = [("hot", float(v)) for v in hot] + [("cold", float(v)) for v in cold] + [("tiny", float(v)) for v in tiny]
     rows += [("hot", None), ("empty", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: (r["n"], r["q"]) for r in exact_quantiles(df, "v", ["g"], PROBS, accuracy=50).collect()}
+    got = {r["g"]: (r["n"], r["q"]) for r in exact_quantiles(df, "v", ["g"], PROBS).collect()}
     for name, values in (("hot", hot), ("cold", cold), ("tiny", tiny)):
         n, q = got[name]
         assert n == len(values)
@@ -30,3 +30,9 @@ def test_whole_ranking_for_small_groups(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 10.0)], "g string, v double")
     row = exact_quantiles(df, "v", ["g"], [0.25, 0.5, 0.75]).first()
     assert row["q"] == [1.75, 2.5, 4.75]
+
+
+def test_a_column_of_two_values_is_two_rows_to_rank(spark):
+    df = spark.range(10_000).selectExpr("'g' AS g", "CAST(id % 2 AS double) AS v")
+    assert value_counts(df, "v", ["g"]).count() == 2
+    assert exact_quantiles(df, "v", ["g"], [0.25, 0.5, 0.75]).first()["q"] == [0.0, 0.5, 1.0]

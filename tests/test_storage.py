@@ -70,3 +70,22 @@ def test_load_refuses_a_second_run_without_recreating(spark, odd, scratch):
         catalog.load_report_tables(spark, stages, "gf_load_test", os.path.join(scratch, "staging2"))
     stored = {r["table_name"]: r["rows"] for r in catalog.table_rows(spark, "gf_load_test").collect()}
     assert stored == counts
+
+
+def test_csv_keeps_blanks_and_line_breaks(spark, scratch):
+    from gameform.sources.sinks import csv_scan, csv_sink
+
+    columns = [("id", "int"), ("text", "string")]
+    # Made-up text with blanks at its ends and a line break.
+    rows = [(1, " A "), (2, "two\nlines, \"quoted\""), (3, ""), (4, None)]
+    csv_sink(spark.createDataFrame(rows, "id int, text string"), scratch + "/csv", columns)
+    assert sorted(map(tuple, csv_scan(spark, scratch + "/csv", columns).collect())) == rows
+
+
+def test_recreated_report_tables_are_empty(spark, scratch):
+    from gameform.sources import catalog
+
+    catalog.create_report_tables(spark, "recreated", scratch + "/warehouse")
+    spark.sql("INSERT INTO recreated.games (game_id) VALUES ('G')")
+    catalog.create_report_tables(spark, "recreated", scratch + "/warehouse")
+    assert spark.table("recreated.games").count() == 0

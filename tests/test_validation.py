@@ -112,3 +112,13 @@ def test_symmetry_check_flags_unpaired_and_unbalanced_games(spark):
     ddl = "game_id string, team string, opponent string, epa_diff_3 double, win_pct_diff_3 double, turnover_diff_3 double, point_diff_gap_3 double"
     got = {(r["game_id"], r["rows"], r["bad_pair"], r["bad_sum"]) for r in quality.matchup_symmetry(spark.createDataFrame(rows, ddl)).collect()}
     assert got == {("G2", 1, 1, 0), ("G3", 2, 0, 1)}
+
+
+def test_two_rows_that_face_themselves_are_no_pair(spark):
+    from gameform.operators.quality import matchup_symmetry
+    from gameform.schemas import DIFFERENTIALS
+
+    names = [d for d, _ in DIFFERENTIALS]
+    rows = [("G", team, team, *[0.0] * len(names)) for team in ("A", "B")]
+    features = spark.createDataFrame(rows, "game_id string, team string, opponent string, " + ", ".join(f"{n} double" for n in names))
+    assert matchup_symmetry(features).count() == 1
