@@ -12,6 +12,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +38,7 @@ def local_session(app_name: str = "gameform", cores: str = "*", shuffle_partitio
 
 
 _LOCAL_DIRS: dict[str, str] = {}
+_TEMPORARY: ContextVar[str | None] = ContextVar("temporary_tables", default=None)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -75,11 +79,36 @@ def checkpoint(df: DataFrame) -> DataFrame:
     pruning, filter pushdown and vectorised scans.
     """
     spark = df.sparkSession
-    path = run_dir(spark, "stage")
+    folder = _TEMPORARY.get()
+    path = f"{folder}/{uuid.uuid4().hex[:12]}" if folder else run_dir(spark, "stage")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`checkpoint` writes inside the block when the block ends.
+
+    Results needed later must be written elsewhere before that. Only the new folder made here is removed.
+    """
+    folder = run_dir(spark, "temporary")
+    before = _TEMPORARY.set(folder)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(before)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns in the shared folder, without the intermediate tables it needed."""
+    path = run_dir(spark, "result")
+    with temporary_tables(spark):
+        compute().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def join_path(base: str, *parts: str) -> str:
     """Join path parts with '/', keeping URI schemes such as ``s3a://`` intact."""
     if "://" in base:
