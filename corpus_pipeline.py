@@ -6,20 +6,29 @@ target weights and encodes the result. ``run`` applies the stages to the ``docum
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameform.llm import byte_bpe, exact_dedup, jaccard_join, mixing, quality
 from gameform.llm.tables import read_table
-from gameform.session import checkpoint, run_dir
+from gameform.session import checkpoint, run_dir, stored_result
 
 #: Documents are near copies if their runs of so many words are alike to this percentage.
 NEAR_WORDS, NEAR_PERCENT = 5, 80
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Each document as one struct ``doc`` with a number ``row``, so that repeated and null ids stay apart."""
-    return checkpoint(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    """Each document as one struct ``doc`` with a key ``row``, so that repeated and null ids stay apart.
+
+    The key is the row's place in the Parquet files that ``docs`` was read from, which no rerun changes. So the texts need
+    not be stored again. Rows that come from no file are stored first.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    try:
+        return docs.select(place.alias("row"), F.struct("*").alias("doc"))
+    except AnalysisException:
+        return checkpoint(docs).select(place.alias("row"), F.struct("*").alias("doc"))
 
 
 def _id() -> Column:
@@ -30,33 +39,45 @@ def _id() -> Column:
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
     rows = _numbered(docs)
-    labels = read_table(spark, sf_dir, "labels").select(F.col("doc_id").alias("label_id"), "quality")
-    labels = rows.join(labels, F.col("doc.doc_id") == F.col("label_id")).select(F.col("row").alias("doc_id"), "quality")
-    scores = quality.score(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.lang", "doc.source"), labels)
-    return rows.join(scores.where("keep").select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")
+
+    def good() -> DataFrame:
+        labels = read_table(spark, sf_dir, "labels").select(F.col("doc_id").alias("label_id"), "quality")
+        labels = rows.select("row", "doc.doc_id").join(labels, F.col("doc_id") == F.col("label_id"))
+        labels = labels.select(F.col("row").alias("doc_id"), "quality")
+        scores = quality.score(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.lang", "doc.source"), labels)
+        return scores.where("keep").select(F.col("doc_id").alias("row"))
+
+    return rows.join(stored_result(spark, good), "row", "left_semi").select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, the document with the largest id."""
     rows = _numbered(docs)
-    found = exact_dedup.copies(rows.select(_id().alias("doc_id"), "doc.text"))
-    return rows.join(found.where("kept").select("doc_id.row"), "row", "left_semi").select("doc.*")
+    kept = stored_result(spark, lambda: exact_dedup.copies(rows.select(_id().alias("doc_id"), "doc.text")).where("kept").select("doc_id.row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id."""
     rows = _numbered(docs)
-    found = jaccard_join.similar_groups(rows.select(_id().alias("doc_id"), "doc.text"), size=NEAR_WORDS, percent=NEAR_PERCENT)
-    return rows.join(found.where("doc_id = component_id").select("doc_id.row"), "row", "left_semi").select("doc.*")
+
+    def first() -> DataFrame:
+        found = jaccard_join.similar_groups(rows.select(_id().alias("doc_id"), "doc.text"), size=NEAR_WORDS, percent=NEAR_PERCENT)
+        return found.where("doc_id = component_id").select("doc_id.row")
+
+    return rows.join(stored_result(spark, first), "row", "left_semi").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     rows = _numbered(docs)
-    size = mixing.word_count(F.col("text"))
-    taken = mixing.mix(rows.select(F.col("row").alias("doc_id"), "doc.source", "doc.text"), size).where("copies > 0")
-    taken = taken.select(F.col("doc_id").alias("row"), "copies")
-    return rows.join(taken, "row").select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
+
+    def taken() -> DataFrame:
+        mixed = mixing.mix(rows.select(F.col("row").alias("doc_id"), "doc.source", "doc.text"), mixing.word_count(F.col("text")))
+        return mixed.where("copies > 0").select(F.col("doc_id").alias("row"), "copies")
+
+    rows = rows.join(stored_result(spark, taken), "row")
+    return rows.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
