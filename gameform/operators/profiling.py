@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gameform.functions import FORM_BIN_EDGES, FORM_BIN_LABELS, bin_label, bin_order, decimal_round
 from gameform.operators.quantiles import exact_quantiles
-from gameform.schemas import EXPLORATION_COLUMNS, EXPLORATION_REQUIRED
+from gameform.schemas import DIFFERENTIALS, EXPLORATION_COLUMNS, EXPLORATION_REQUIRED
 
 QUARTILES = (0.25, 0.5, 0.75)
 OUTCOMES = (("Loss", 0), ("Win", 1))
@@ -351,6 +351,15 @@ def binned_win_rate(
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
+def team_form_quartiles(features: DataFrame) -> DataFrame:
+    """Per season, team and form differential: ``n`` values and their exact quartiles. Rows without a key are left out."""
+    names = [name for name, _ in DIFFERENTIALS]
+    rows = features.dropna(subset=["season", "team"]).unpivot(["season", "team"], names, "measure", "value")
+    found = exact_quantiles(rows, "value", ["season", "team", "measure"], [0.25, 0.5, 0.75])
+    quartiles = [F.col("q")[i].alias(name) for i, name in enumerate(["q1", "median", "q3"])]
+    return found.select("season", "team", "measure", "n", *quartiles)
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = EXPLORATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are present.
 

@@ -89,29 +89,24 @@ def play_reasons(plays: DataFrame, schedules: DataFrame) -> DataFrame:
     row counts: copies - 1 for 'repeat', 1 otherwise.
     """
     cols = ["play_id", "game_id", "posteam", "epa", "interception", "fumble_lost"]
-    distinct = plays.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    sides = (
-        schedules.select("game_id", F.inline(F.array(F.struct(F.col("home_team").alias("side")), F.struct(F.col("away_team").alias("side")))))
-        .distinct()
-        .withColumn("_is_side", F.lit(True))
-    )
-    known = schedules.select("game_id").distinct().withColumn("_known", F.lit(True))
-    joined = (
-        distinct.join(known, "game_id", "left")
-        .join(sides, (distinct["game_id"] == sides["game_id"]) & (distinct["posteam"] == sides["side"]), "left")
-        .select(distinct["*"], "_known", "_is_side")
+    # Partitioned by game, the plays are shuffled once: counting copies and the join run in place.
+    distinct = plays.select(*cols).repartition("game_id").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    sides = schedules.groupBy("game_id").agg(
+        F.array_union(F.collect_set("home_team"), F.collect_set("away_team")).alias("_sides")
     )
+    joined = distinct.join(sides, "game_id", "left")
+    is_side = F.coalesce(F.array_contains("_sides", F.col("posteam")), F.lit(False))
 
     def bad_flag(c):
         return F.col(c).isNotNull() & (F.isnan(F.col(c)) | ~F.col(c).isin(0.0, 1.0))
 
     reasons = F.array_compact(
         F.array(
-            F.when(F.col("_known").isNull(), F.lit("orphan")),
+            F.when(F.col("_sides").isNull(), F.lit("orphan")),
             F.when(F.isnan("epa"), F.lit("nan_epa")),
             F.when(F.col("epa").isNull(), F.lit("null_epa")),
             F.when(F.col("posteam").isNull(), F.lit("no_posteam")),
-            F.when(F.col("posteam").isNotNull() & F.col("_is_side").isNull(), F.lit("side_mismatch")),
+            F.when(F.col("posteam").isNotNull() & ~is_side, F.lit("side_mismatch")),
             F.when(bad_flag("interception") | bad_flag("fumble_lost"), F.lit("bad_flag")),
         )
     )
@@ -130,7 +125,8 @@ def play_validation_counts(reasons: DataFrame) -> DataFrame:
 
 def late_plays(plays: DataFrame, delay: timedelta = timedelta(hours=24)) -> DataFrame:
     """Games whose plays kept arriving more than ``delay`` after the first delivery."""
-    per_play = plays.groupBy("game_id", "play_id").agg(
+    # Partitioned by game, the plays are shuffled once for all three steps.
+    per_play = plays.select("game_id", "play_id", "ingested_at").repartition("game_id").groupBy("game_id", "play_id").agg(
         F.min("ingested_at").alias("_first"), F.max("ingested_at").alias("_last")
     )
     game = Window.partitionBy("game_id")

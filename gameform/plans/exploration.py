@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gameform.operators import dashboard, profiling
-from gameform.plans.features import load_features, with_feature_stages
+from gameform.plans.features import load_features, load_form, with_feature_stages
 from gameform.schemas import EXPLORATION_COLUMNS, EXPLORATION_REQUIRED, MODEL_FEATURES
 from gameform.session import checkpoint, join_path, run_dir
 from gameform.sources.raw import parquet_scan, table_path
@@ -84,7 +84,12 @@ def binned_win_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def form_bin_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recent-form bin of every feature row."""
-    return profiling.form_bin_labels(load_features(spark, source_dir))
+    return profiling.form_bin_labels(load_form(spark, source_dir))
+
+
+def team_form_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact quartiles of each team's four form differentials per season."""
+    return profiling.team_form_quartiles(load_features(spark, source_dir))
 
 
 def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -295,3 +300,16 @@ FROM grid g LEFT JOIN vals v ON v."column" = g."column"
 GROUP BY g."column", g.bin, g.lo, g.w
 """
 )
+
+TEAM_FORM_QUARTILES_SQL = with_feature_stages(
+    """
+SELECT season, team, measure, count(*) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+       quantile_cont(value, 0.75) AS q3
+FROM (
+    SELECT season, team, unnest(['epa_diff_3', 'win_pct_diff_3', 'turnover_diff_3', 'point_diff_gap_3']) AS measure,
+           unnest([epa_diff_3, win_pct_diff_3, turnover_diff_3, point_diff_gap_3]) AS value
+    FROM model_features
+) WHERE value IS NOT NULL AND season IS NOT NULL AND team IS NOT NULL
+GROUP BY season, team, measure
+"""
+)

@@ -20,13 +20,14 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gameform.operators.games import select_games
 from gameform.operators.history import add_history
 from gameform.operators.matchups import model_feature_rows
 from gameform.operators.play_stats import attach_stats, team_game_stats
 from gameform.operators.team_games import team_game_rows
-from gameform.schemas import STAGES
+from gameform.schemas import STAGES, STATS_COLUMNS
 from gameform.session import join_path, run_dir
 from gameform.sources.raw import read_plays, read_schedules
 from gameform.sources.sinks import parquet_sink
@@ -38,10 +39,11 @@ class FeatureStages:
     """The five stages over typed raw schedules and plays, each built on first use.
 
     Later stages are only planned when asked for, so a query that needs the
-    team rows never triggers the history checkpoint.
+    team rows never triggers the history checkpoint. Without plays, their
+    statistics are null and all other columns are the same.
     """
 
-    def __init__(self, schedules: DataFrame, plays: DataFrame, window: int = 3):
+    def __init__(self, schedules: DataFrame, plays: DataFrame | None, window: int = 3):
         self._schedules = schedules
         self._plays = plays
         self._window = window
@@ -56,6 +58,8 @@ class FeatureStages:
 
     @cached_property
     def team_games_with_stats(self) -> DataFrame:
+        if self._plays is None:
+            return self.team_games_base.withColumns({c: F.lit(None).cast(t) for c, t in STATS_COLUMNS})
         return attach_stats(self.team_games_base, team_game_stats(self._plays))
 
     @cached_property
@@ -85,6 +89,11 @@ def load_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_stages(spark, source_dir).model_features
 
 
+def load_form(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feature table from schedules alone, for queries that need no play statistics."""
+    return FeatureStages(read_schedules(spark, source_dir), None).model_features
+
+
 def write_stages(
     spark: SparkSession, schedules: DataFrame, plays: DataFrame, out_dir: str, upto: str = "model_features"
 ) -> dict[str, DataFrame]:

@@ -16,7 +16,7 @@ from gameform.operators.games import latest_records
 from gameform.operators.history import previous_values, rolling_mean
 from gameform.operators.matchups import attach_opponent
 from gameform.operators.play_stats import counted_plays
-from gameform.plans.features import load_features, load_stages, with_feature_stages
+from gameform.plans.features import load_features, load_form, load_stages, with_feature_stages
 from gameform.sources.raw import read_plays, read_schedules, read_teams
 
 
@@ -27,7 +27,7 @@ def report_home_win_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_form_by_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean recent win-share differential of winning and losing sides."""
-    return reports.form_by_outcome(load_features(spark, source_dir))
+    return reports.form_by_outcome(load_form(spark, source_dir))
 
 
 def report_epa_by_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,22 +42,22 @@ def report_team_win_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_strongest_signals(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 rows with the largest absolute recent win-share differential."""
-    return reports.strongest_signals(load_features(spark, source_dir))
+    return reports.strongest_signals(load_form(spark, source_dir))
 
 
 def strongest_signals_per_week(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three strongest form signals of each season and week."""
-    return reports.strongest_signals_per_week(load_features(spark, source_dir))
+    return reports.strongest_signals_per_week(load_form(spark, source_dir))
 
 
 def preview_model_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """First 12 rows of the team histories."""
-    return reports.preview(load_features(spark, source_dir))
+    return reports.preview(load_form(spark, source_dir))
 
 
 def form_rule_accuracy_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accuracy of the recent-form rule per season and week."""
-    return reports.form_rule_accuracy_by_week(load_features(spark, source_dir))
+    return reports.form_rule_accuracy_by_week(load_form(spark, source_dir))
 
 
 def season_top_teams(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -68,12 +68,16 @@ def sorted_team_games_export(spark: SparkSession, source_dir: str, out_dir: str
 
 
 def load_report_tables(
-    spark: SparkSession, source_dir: str, database: str | None = None, out_dir: str | None = None
+    spark: SparkSession, source_dir: str, database: str | None = None, out_dir: str | None = None, recreate: bool = True
 ) -> DataFrame:
-    """Create the report tables, then append the five stage outputs after the key check."""
+    """Create the report tables, then append the five stage outputs after the key check.
+
+    Without ``recreate`` the rows are added to the tables that ``database`` already has.
+    """
     out_dir = out_dir or run_dir(spark, "catalog")
     database = database or "gameform_" + out_dir.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
-    catalog.create_report_tables(spark, database, join_path(out_dir, "warehouse"))
+    if recreate:
+        catalog.create_report_tables(spark, database, join_path(out_dir, "warehouse"))
     stages = write_stages(spark, read_schedules(spark, source_dir), read_plays(spark, source_dir), join_path(out_dir, "stages"))
     return catalog.load_report_tables(spark, stages, database, join_path(out_dir, "staging"))
 

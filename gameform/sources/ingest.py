@@ -25,6 +25,10 @@ def land_seasons(df: DataFrame, path: str, seasons: Sequence[int]) -> None:
     # No repartition by season: one season can hold a third of all rows, so every
     # task writes its own files into each season folder (the writer sorts locally).
     kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(path)
+    # A season without rows writes nothing above, so what an earlier run landed for it is replaced by an empty table.
+    found = {r["season"] for r in kept.select("season").distinct().collect()}
+    for season in set(seasons) - found:
+        df.drop("season").limit(0).write.mode("overwrite").parquet(join_path(path, f"season={season}"))
 
 
 def read_landed(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:

@@ -83,3 +83,25 @@ def test_feature_plan_collects_nothing_and_stays_in_the_jvm(spark, odd):
     assert "collect_list" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "_bucket" in plan
+
+
+def test_form_reports_read_no_plays_and_validations_shuffle_them_once(spark, odd):
+    from gameform.operators.validation import late_plays, play_reasons
+    from gameform.plans.features import load_form
+    from gameform.sources.raw import read_schedules
+
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "off_epa_per_play" in load_form(spark, odd).columns
+    assert load_form(spark, odd).where("off_epa_per_play is not null").isEmpty()
+    plays = spark.read.parquet(os.path.join(odd, "plays.parquet"))
+    assert plan(late_plays(plays)).count("Exchange hashpartitioning") == 1
+    counted = plan(play_reasons(plays, read_schedules(spark, odd)).where("reason = 'orphan'"))
+    assert "Exchange hashpartitioning(play_id" not in counted
+
+
+def test_games_stream_writes_tied_games(spark, odd, scratch):
+    from gameform.streaming import games_stream
+
+    games_stream.stream_games_upsert(spark, odd, work_dir=scratch)
+    written = spark.read.parquet(os.path.join(scratch, "tied_games"))
+    assert written.count() == games_stream.tied_games(spark, scratch).count()

@@ -37,6 +37,7 @@ CASES = [
     (exploration.binned_win_rate, exploration.BINNED_WIN_RATE_SQL),
     (exploration.form_bin_labels, exploration.FORM_BIN_LABELS_SQL),
     (exploration.correlation_matrix, exploration.CORRELATION_MATRIX_SQL),
+    (exploration.team_form_quartiles, exploration.TEAM_FORM_QUARTILES_SQL),
     (exploration.scatter_density, exploration.SCATTER_DENSITY_SQL),
     (exploration.location_win_rate, exploration.LOCATION_WIN_RATE_SQL),
     (exploration.form_bin_win_rate, exploration.FORM_BIN_WIN_RATE_SQL),

@@ -89,3 +89,23 @@ def test_recreated_report_tables_are_empty(spark, scratch):
     spark.sql("INSERT INTO recreated.games (game_id) VALUES ('G')")
     catalog.create_report_tables(spark, "recreated", scratch + "/warehouse")
     assert spark.table("recreated.games").count() == 0
+
+
+def test_ingest_replaces_a_season_that_the_source_no_longer_has(spark, scratch):
+    from gameform.sources import ingest
+
+    rows = spark.createDataFrame([(2024, "a"), (2025, "b"), (2023, "c")], "season int, game_id string")
+    path = scratch + "/landed"
+    ingest.land_seasons(rows, path, [2023, 2024, 2025])
+    ingest.land_seasons(rows.where("season != 2025"), path, [2024, 2025])
+    assert sorted(map(tuple, ingest.read_landed(spark, path, rows).collect())) == [(2023, "c"), (2024, "a")]
+
+
+def test_standing_report_tables_take_more_rows(spark, odd, scratch, monkeypatch):
+    empty = {n: spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in columns)) for n, columns in storage.STAGES.items()}
+    one = lambda game: {**empty, "games": spark.createDataFrame([(game,)], "game_id string").join(empty["games"], "game_id", "left").select(empty["games"].columns)}
+    monkeypatch.setattr(storage, "write_stages", lambda *a, **k: one("first"))
+    storage.load_report_tables(spark, odd, database="standing", out_dir=scratch + "/a")
+    monkeypatch.setattr(storage, "write_stages", lambda *a, **k: one("second"))
+    storage.load_report_tables(spark, odd, database="standing", out_dir=scratch + "/b", recreate=False)
+    assert {r.game_id for r in spark.table("standing.games").collect()} == {"first", "second"}
