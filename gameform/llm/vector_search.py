@@ -2,9 +2,10 @@
 
 A sample of the vectors is halved again and again into equally large cells, whose centres head the posting lists. Every
 vector joins the list of its nearest centre, and vectors near a border join the lists beyond it too. A query walks a
-neighbour graph of the centres, which each task holds in memory, and visits the lists whose distance is close to that of
-the nearest one. Inner products are compared as distances after one more component has given all vectors the same
-length.
+neighbour graph of the centres, which each task holds in memory, and visits the lists of the nearest ones. How many
+depends on the data: a sample of the queries is first answered by comparison with all vectors, and the lists that hold
+enough of these answers set the number for all. Inner products are compared as distances after one more component has
+given all vectors the same length.
 
 Equal vectors are one entry, and long lists are cut into blocks, so a vector that a third of the rows share loads no
 single task.
@@ -26,9 +27,10 @@ from gameform.session import checkpoint
 SAMPLE = 50_000
 #: Sampled or indexed vectors of a list that are aimed at; lists hold more only when the sample limits their number.
 LIST_SIZE, MIN_SAMPLED = 100, 8
-#: Lists that a vector joins and a query visits at most, and how much further than the nearest centre they may be.
+#: Lists that a vector joins at most, and how much further than the nearest centre they may be.
 COPIES, COPY_RATIO = 4, 1.15
-VISITS, VISIT_RATIO = 48, 1.6
+#: Queries that are answered exactly to set the number of visited lists, and the share of their answers to be found.
+PROBES, RECALL = 500, 0.95
 #: Rows of a list, and queries, that meet in one task at once.
 BLOCK = 4096
 
@@ -68,6 +70,10 @@ class CentreGraph:
         """The ``found`` nearest centres of each vector, nearest first, and their squared distances."""
         n, width = len(vectors), max(found, 16)
         rows = np.arange(n)[:, None]
+        if found >= len(self.centres):
+            distances = (vectors**2).sum(1)[:, None] + self.norms - 2 * vectors @ self.centres.T
+            order = np.argsort(distances, 1, kind="stable")
+            return order, distances[rows, order]
         own = (vectors**2).sum(1)[:, None]
 
         def distance(ids: np.ndarray) -> np.ndarray:
@@ -115,6 +121,44 @@ def _entries(vectors: DataFrame, id_col: str, vector_col: str, keep: int) -> Dat
     return rows.groupBy("vector").agg(F.array_sort(F.collect_set("id")).alias("ids")).select(F.col("ids")[0].alias("node"), "vector", "ids")
 
 
+def _exact(entries: DataFrame, probes: pa.Table, k: int) -> DataFrame:
+    """The ``k`` best other entries of each probe (node, vector), as ``asked`` and ``node``, by comparison with all."""
+    asked, q = probes["node"].to_numpy(), _matrix(probes["vector"])
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, scores = np.zeros((len(q), 0), np.int64), np.zeros((len(q), 0))
+        for batch in batches:
+            more = batch.column(0).to_numpy()
+            nodes = np.concatenate([nodes, np.broadcast_to(more, (len(q), len(more)))], 1)
+            scores = np.concatenate([scores, q @ _matrix(batch.column(1)).T], 1)
+            scores[nodes == asked[:, None]] = -np.inf
+            top = np.argsort(-scores, 1, kind="stable")[:, :k]
+            nodes, scores = np.take_along_axis(nodes, top, 1), np.take_along_axis(scores, top, 1)
+        found = np.isfinite(scores)
+        of = np.broadcast_to(asked[:, None], nodes.shape)
+        yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (of, nodes, scores)], ["asked", "node", "score"])
+
+    place = F.row_number().over(Window.partitionBy("asked").orderBy(F.desc("score"), "node"))
+    found = entries.select("node", "vector").mapInArrow(compared, "asked long, node long, score double")
+    return found.withColumn("place", place).where(F.col("place") <= k).select("asked", "node")
+
+
+def _visits(graph: CentreGraph, x: np.ndarray, nodes: np.ndarray, answers: pa.Table) -> int:
+    """How many lists the probes have to visit to meet the share ``RECALL`` of their answers (asked, node, list)."""
+    order = np.argsort(nodes)
+    row = order[np.searchsorted(nodes, answers["asked"].to_numpy(), sorter=order)]
+    pairs, pair = np.unique(np.column_stack([row, answers["node"].to_numpy()]), axis=0, return_inverse=True)
+    visits = 1
+    while visits < len(graph.centres):
+        visited = np.zeros((len(x), len(graph.centres)), bool)
+        np.put_along_axis(visited, graph.search(x, visits)[0], True, 1)
+        met = np.unique(pair[visited[row, answers["list"].to_numpy()]])
+        if len(met) >= RECALL * len(pairs):
+            return visits
+        visits += 1 + visits // 8
+    return len(graph.centres)
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` vectors with the largest inner product for every row that ``is_query`` selects.
 
@@ -136,22 +180,28 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
         return np.column_stack([x, np.sqrt(np.maximum(longest - (x**2).sum(1), 0))])
 
     points = levelled(_matrix(sample["vector"]))
-    depth = max(0, int(np.log2(max(1, min(size.n / LIST_SIZE, len(points) / MIN_SAMPLED)))))
-    graph = vectors.sparkSession.sparkContext.broadcast(CentreGraph(balanced_centres(points, depth)))
+    # A query compares itself with the centres and with the vectors of its lists; about as many lists as a list has rows
+    # keep both small.
+    depth = max(0, int(np.log2(max(1, min(size.n / LIST_SIZE, size.n**0.5, len(points) / MIN_SAMPLED)))))
+    centres = balanced_centres(points, depth)
+    graph = vectors.sparkSession.sparkContext.broadcast(CentreGraph(centres))
 
-    def listed(queries: bool):
-        most, ratio = (VISITS, VISIT_RATIO) if queries else (COPIES * 2, COPY_RATIO)
+    def lengthened(x: np.ndarray) -> np.ndarray:
+        """A query has no length to level: its nearest centres are those of the largest inner product."""
+        return np.column_stack([x * (longest / (x**2).sum(1, keepdims=True)) ** 0.5, np.zeros(len(x))])
+
+    def listed(visits: int = 0):
+        """Adds the lists that a query visits or, without ``visits``, those that a vector joins."""
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, len(batch), 512):
                     part = batch.slice(start, 512)
                     x = _matrix(part.column(1))
-                    # A query has no length to level: its nearest centres are those of the largest inner product.
-                    x = np.column_stack([x * (longest / (x**2).sum(1, keepdims=True)) ** 0.5, np.zeros(len(x))]) if queries else levelled(x)
-                    lists, distances = graph.value.search(x, min(most, len(graph.value.centres)))
-                    near = distances <= ratio**2 * np.maximum(distances[:, :1], 1e-12)
-                    if not queries:
+                    lists, distances = graph.value.search(lengthened(x) if visits else levelled(x), min(visits or COPIES * 2, len(graph.value.centres)))
+                    near = np.isfinite(distances)
+                    if not visits:
+                        near &= distances <= COPY_RATIO**2 * np.maximum(distances[:, :1], 1e-12)
                         near &= np.cumsum(near, 1) <= COPIES
                     bounds = pa.array(np.concatenate([[0], np.cumsum(near.sum(1))]), pa.int32())
                     yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(bounds, pa.array(lists[near].astype(np.int32)))], ["node", "vector", "lists"])
@@ -159,11 +209,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
         return assign
 
     ddl = "node long, vector array<double>, lists array<int>"
-    members = checkpoint(entries.select("node", "vector").mapInArrow(listed(False), ddl).select("node", "vector", F.explode("lists").alias("list")))
+    members = checkpoint(entries.select("node", "vector").mapInArrow(listed(), ddl).select("node", "vector", F.explode("lists").alias("list")))
     asked = vectors.where(is_query).select(F.col(id_col).alias("query_id"), F.transform(vector_col, lambda x: x.cast("double") + F.lit(0.0)).alias("vector")).distinct()
     asked = checkpoint(asked.join(entries.select("vector", "node"), "vector").select("query_id", "node"))
     asking = entries.join(asked.select("node").distinct(), "node", "left_semi").select("node", "vector")
-    asking = checkpoint(asking.mapInArrow(listed(True), ddl).select("node", "vector", F.explode("lists").alias("list")))
+
+    probes = asking.orderBy(F.xxhash64("node")).limit(PROBES).toArrow()
+    visits = 1
+    if len(probes):
+        answers = _exact(entries, probes, k).join(members.select("node", "list"), "node").toArrow()
+        visits = _visits(graph.value, lengthened(_matrix(probes["vector"])), probes["node"].to_numpy(), answers)
+    asking = checkpoint(asking.mapInArrow(listed(visits), ddl).select("node", "vector", F.explode("lists").alias("list")))
 
     # Both sides of a list are dealt out in blocks; each block of one side meets each of the other.
     blocks = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +75,17 @@ def test_nearest_vectors(spark):
         hits += int((scores[ids] >= np.sort(scores)[-20] - 1e-9).sum())
     assert len(found) == 150 and hits / 3000 >= 0.9
     assert vector_search.nearest(vectors.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_nearest_vectors_spread_over_many_lists(spark):
+    # Without clusters, the neighbours of a vector are scattered over a large part of the lists.
+    x = np.random.default_rng(4).normal(size=(60_000, 48)).astype("float32")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": list(x)}))
+    found = vector_search.nearest(vectors, F.col("vec_id") % 200 == 0).toPandas().groupby("query_id")["vec_id"].agg(set)
+    hits = 0
+    for query in range(0, len(x), 200):
+        scores = x @ x[query]
+        scores[query] = -np.inf
+        hits += len(found[query] & set(np.argpartition(-scores, 20)[:20].tolist()))
+    assert hits / (20 * len(found)) >= 0.9
