@@ -21,8 +21,9 @@ NEAR_WORDS, NEAR_PERCENT = 5, 80
 def _numbered(docs: DataFrame) -> DataFrame:
     """Each document as one struct ``doc`` with a key ``row``, so that repeated and null ids stay apart.
 
-    The key is the row's place in the Parquet files that ``docs`` was read from, which no rerun changes. So the texts need
-    not be stored again. Rows that come from no file are stored first.
+    The key is the row's place in the Parquet files that ``docs`` was read from, so the texts need not be stored again. It
+    differs between copies of a table, so it decides only between equal documents. Rows that come from no file are stored
+    first.
     """
     place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
     try:
@@ -31,9 +32,14 @@ def _numbered(docs: DataFrame) -> DataFrame:
         return checkpoint(docs).select(place.alias("row"), F.struct("*").alias("doc"))
 
 
+def _content() -> Column:
+    """The id and a hash of what the stages read: the same wherever the document is stored."""
+    return F.struct(F.col("doc.doc_id").alias("doc_id"), F.xxhash64("doc.text", "doc.lang", "doc.source").alias("content"))
+
+
 def _id() -> Column:
-    """Orders documents by id, and those of equal ids by row."""
-    return F.struct(F.col("doc.doc_id").alias("doc_id"), "row")
+    """Orders documents by id, those of equal ids by content, and only equal ones by row."""
+    return F.struct(_content().alias("content"), "row")
 
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +79,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     rows = _numbered(docs)
 
     def taken() -> DataFrame:
-        mixed = mixing.mix(rows.select(F.col("row").alias("doc_id"), "doc.source", "doc.text"), mixing.word_count(F.col("text")))
+        drawn = rows.select(F.col("row").alias("doc_id"), "doc.source", "doc.text", _content().alias("content"))
+        mixed = mixing.mix(drawn, mixing.word_count(F.col("text")), drawn_by="content")
         return mixed.where("copies > 0").select(F.col("doc_id").alias("row"), "copies")
 
     rows = rows.join(stored_result(spark, taken), "row")

@@ -44,18 +44,18 @@ def code_point_weights(sources: DataFrame, weights: tuple[float, ...]) -> DataFr
     return sources.withColumn("weight", F.element_at(F.array(*map(F.lit, map(float, weights))), place + 1))
 
 
-def mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, max_epochs: float = 2.0, seed: int = 17) -> DataFrame:
+def mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, max_epochs: float = 2.0, seed: int = 17, drawn_by: str = "doc_id") -> DataFrame:
     """Add to every row of ``docs`` (doc_id, source) how often the mix takes it.
 
     ``size`` measures a row. New columns: ``size``, ``source_size``, ``target`` (words of the row's source in the mix)
     and ``copies``. A source's words come within half a document of its target. The sample depends on the seed and the
-    ids alone: equal rows may swap places, other reruns agree. Null sources are one source; rows of size 0 are
+    column ``drawn_by`` alone: rows equal in it may swap places, other reruns agree. Null sources are one source; rows of size 0 are
     taken like others but add no words; an empty table gives an empty result.
 
     The sample orders each source by a seeded hash in ``SLOTS`` slots. Only the slot in which the running sum crosses
     the target is sorted, so no task holds more than that part of a source.
     """
-    draw = F.xxhash64(F.lit(seed), "doc_id")
+    draw = F.xxhash64(F.lit(seed), drawn_by)
     rows = docs.select(
         "doc_id", F.struct("source").alias("origin"), F.coalesce(size, F.lit(0)).cast("long").alias("size"),
         draw.alias("draw"), F.pmod(draw, F.lit(SLOTS)).cast("int").alias("slot"),

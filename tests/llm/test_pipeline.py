@@ -29,6 +29,14 @@ def test_one_of_near_copies_stays(spark, documents, scratch):
     assert kept["One"] == 1 and kept[""] == 4
 
 
+def test_mix_does_not_depend_on_where_the_documents_are_stored(spark, documents, scratch):
+    mixes = []
+    for name, rows in (("a", documents), ("b", documents.orderBy("text"))):
+        rows.write.parquet(f"{scratch}/{name}")
+        mixes.append(_texts(corpus_pipeline.mix_sources(spark, spark.read.parquet(f"{scratch}/{name}"), scratch)))
+    assert mixes[0] == mixes[1]
+
+
 def test_stages_accept_an_empty_table(spark, no_documents, scratch):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(scratch + "/labels.parquet")
     for _, stage in corpus_pipeline.STAGES:
