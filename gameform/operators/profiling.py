@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from gameform.functions import FORM_BIN_EDGES, FORM_BIN_LABELS, bin_label, bin_order, decimal_round
 from gameform.operators.quantiles import exact_quantiles
 from gameform.schemas import DIFFERENTIALS, EXPLORATION_COLUMNS, EXPLORATION_REQUIRED
+from gameform.session import checkpoint
 
 QUARTILES = (0.25, 0.5, 0.75)
 OUTCOMES = (("Loss", 0), ("Win", 1))
@@ -352,12 +353,17 @@ def binned_win_rate(
 
 
 def team_form_quartiles(features: DataFrame) -> DataFrame:
-    """Per season, team and form differential: ``n`` values and their exact quartiles. Rows without a key are left out."""
+    """Per season, team and form differential: ``n`` values and their exact quartiles.
+
+    Every season and team of ``features`` has a row for each differential; without values ``n`` is 0 and the quartiles are
+    null. Rows without a key are left out.
+    """
     names = [name for name, _ in DIFFERENTIALS]
-    rows = features.dropna(subset=["season", "team"]).unpivot(["season", "team"], names, "measure", "value")
-    found = exact_quantiles(rows, "value", ["season", "team", "measure"], [0.25, 0.5, 0.75])
-    quartiles = [F.col("q")[i].alias(name) for i, name in enumerate(["q1", "median", "q3"])]
-    return found.select("season", "team", "measure", "n", *quartiles)
+    keys = ["season", "team", "column"]
+    rows = checkpoint(features.dropna(subset=["season", "team"]).unpivot(["season", "team"], names, "column", "value"))
+    found = exact_quantiles(rows, "value", keys, [0.25, 0.5, 0.75])
+    quartiles = [F.col("q")[i].alias(name) for i, name in enumerate(["q25", "q50", "q75"])]
+    return rows.select(keys).distinct().join(found, keys, "left").na.fill({"n": 0}).select("team", "season", "column", "n", *quartiles)
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = EXPLORATION_COLUMNS) -> DataFrame:

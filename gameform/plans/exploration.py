@@ -303,13 +303,13 @@ GROUP BY g."column", g.bin, g.lo, g.w
 
 TEAM_FORM_QUARTILES_SQL = with_feature_stages(
     """
-SELECT season, team, measure, count(*) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
-       quantile_cont(value, 0.75) AS q3
+SELECT team, season, "column", count(value) AS n, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
+       quantile_cont(value, 0.75) AS q75
 FROM (
-    SELECT season, team, unnest(['epa_diff_3', 'win_pct_diff_3', 'turnover_diff_3', 'point_diff_gap_3']) AS measure,
+    SELECT season, team, unnest(['epa_diff_3', 'win_pct_diff_3', 'turnover_diff_3', 'point_diff_gap_3']) AS "column",
            unnest([epa_diff_3, win_pct_diff_3, turnover_diff_3, point_diff_gap_3]) AS value
     FROM model_features
-) WHERE value IS NOT NULL AND season IS NOT NULL AND team IS NOT NULL
-GROUP BY season, team, measure
+) WHERE season IS NOT NULL AND team IS NOT NULL
+GROUP BY season, team, "column"
 """
 )

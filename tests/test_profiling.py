@@ -116,3 +116,12 @@ def test_table_profile_lists_every_column(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, name string")
     rows = [tuple(r) for r in profiling.table_profile(df).collect()]
     assert rows == [(1, "id", "bigint", 2, 2), (2, "name", "string", 2, 2)]
+
+
+def test_team_form_quartiles_keep_teams_without_values(spark):
+    columns = "season int, team string, epa_diff_3 double, win_pct_diff_3 double, turnover_diff_3 double, point_diff_gap_3 double"
+    rows = [(2023, "A", x, None, 1.0, 0.0) for x in (1.0, 2.0, 3.0, 10.0)] + [(2023, "B", None, None, None, None)]
+    found = {(r.team, r.column): tuple(r)[3:] for r in profiling.team_form_quartiles(spark.createDataFrame(rows, columns)).collect()}
+    assert len(found) == 8
+    assert found["A", "epa_diff_3"] == (4, 1.75, 2.5, 4.75)
+    assert found["A", "win_pct_diff_3"] == found["B", "epa_diff_3"] == (0, None, None, None)
