@@ -1,6 +1,7 @@
 """Secret scan with a random forest that removes false positives.
 
-Strings that may be secrets are found by shape alone, which also finds addresses, card numbers and identifiers. A random
+Strings that may be secrets are found by shape, or because they are assigned to a name such as ``password``. This also
+finds addresses, card numbers, identifiers and words. A random
 forest trained on labelled findings then tells them apart by length, changes between kinds of characters, the share of
 dictionary words in them, the path of the document and the words around them. All steps are built-in Spark functions
 and Spark ML stages.
@@ -17,8 +18,20 @@ from pyspark.sql import functions as F
 
 from gameform.session import checkpoint
 
-#: Runs of 12 or more key characters with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z+/_.@-]*+[0-9])[A-Za-z0-9+/_.@-]{12,}"
+#: A name that holds a secret, up to the value: ``db_password =``, ``"api_key":``, ``token_id =>``.
+ASSIGNED = r"(?i:passw(?:or)?d|passphrase|passcode|pwd|secret|token|credential|key)[A-Za-z0-9_.-]{0,20}[\"'\]]{0,2}[ \t]{0,8}(?:=>|:=|[=:])[ \t]{0,8}"
+#: Values of such names, whatever their length and characters: up to the closing quote, or to white space without the
+#: punctuation before it. The first two conditions only spare most places the search for a name.
+VALUE = (
+    r"(?<=[=:>\"' \t])(?<=[=:>][ \t]{0,8}[\"']?)(?:"
+    rf"(?<={ASSIGNED}\")[^\"\r\n]+|(?<={ASSIGNED}')[^'\r\n]+|(?<={ASSIGNED})[^\s\"'=:>](?:\S*[^\s\"',;)}}\]])?)"
+)
+#: Runs of 12 or more key characters with a digit or with both small and capital letters among them.
+RUN = (
+    r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z0-9+/_.@-]{12})(?:(?=[A-Za-z+/_.@-]*+[0-9])|(?=[A-Z+/_.@-]*+[a-z])(?=[a-z+/_.@-]*+[A-Z]))"
+    r"[A-Za-z0-9+/_.@-]+"
+)
+CANDIDATE = f"{VALUE}|{RUN}"
 #: Characters before and after a candidate in which neighbouring words are looked for.
 AROUND = 60
 #: Dictionary words have this many letters at least and stand in so many documents.
@@ -27,13 +40,13 @@ NUMBERS = ["length", "digit_letter", "letter_digit", "case_changes", "marks", "d
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """Every string of a whole text that has the shape of a secret, with its path and surroundings.
+    """Every string of a whole text that has the shape or the place of a secret, with its path and surroundings.
 
     Returns ``doc_id``, ``path``, ``place`` (the candidate's number within its text, from 0), ``candidate``, ``before``
     and ``after``. Null and empty texts have none.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(path_col).alias("path"), F.col(text_col).alias("text"))
-    rows = rows.where(F.col("text").rlike("[0-9]")).withColumn("found", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
+    rows = rows.withColumn("found", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
     gaps = F.split("text", CANDIDATE, -1)
     near = F.transform(gaps, lambda x: F.struct(F.right(x, F.lit(AROUND)).alias("before"), F.left(x, F.lit(AROUND)).alias("after")))
     rows = rows.where(F.size("found") > 0).select("doc_id", "path", "found", near.alias("near"))

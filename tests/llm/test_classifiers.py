@@ -62,3 +62,23 @@ def test_secrets_in_unseen_documents(spark):
     assert len(scored) == 200
     assert sum(r.is_secret == secrets[r.doc_id] for r in scored if r.doc_id >= 100) >= 97
     assert secret_scan.scan(docs.limit(0), labels).count() == 0
+
+
+def test_secrets_without_digits_and_with_marks_are_candidates(spark):
+    # All passwords and keys are made up for this test.
+    texts = {
+        "password=hunter": ["hunter"],
+        "x DB_PASSWORD: pa$s!w0rd#1, y": ["pa$s!w0rd#1"],
+        '{"api_key": "two words", "n": 1}': ["two words"],
+        "secret_id => 'a\"b'; token:=t1": ['a"b', "t1"],
+        "found QwErTyUiOpAs here": ["QwErTyUiOpAs"],
+        "found 0123456789abcdef here": ["0123456789abcdef"],
+        "no monkeys = here, only lower caseletterswithoutend": ["here"],
+        "nothing = here": [],
+    }
+    docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id long, text string, source string")
+    found = {}
+    for r in secret_scan.candidates(docs).orderBy("doc_id", "place").collect():
+        found.setdefault(r.doc_id, []).append(r.candidate)
+        assert r.before + r.candidate + r.after in list(texts)[r.doc_id]
+    assert [found.get(i, []) for i in range(len(texts))] == list(texts.values())
