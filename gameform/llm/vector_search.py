@@ -117,7 +117,7 @@ def _entries(vectors: DataFrame, id_col: str, vector_col: str, keep: int) -> Dat
     rows = vectors.select(F.col(id_col).alias("id"), value.alias("vector")).where("id is not null and size(vector) > 0")
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     first = Window.partitionBy("vector").orderBy("id")
-    rows = rows.where(usable).withColumn("place", F.row_number().over(first)).where(F.col("place") <= keep)
+    rows = rows.where(usable).withColumn("place", F.dense_rank().over(first)).where(F.col("place") <= keep)
     return rows.groupBy("vector").agg(F.array_sort(F.collect_set("id")).alias("ids")).select(F.col("ids")[0].alias("node"), "vector", "ids")
 
 

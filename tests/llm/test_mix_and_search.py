@@ -89,3 +89,10 @@ def test_nearest_vectors_spread_over_many_lists(spark):
         scores[query] = -np.inf
         hits += len(found[query] & set(np.argpartition(-scores, 20)[:20].tolist()))
     assert hits / (20 * len(found)) >= 0.9
+
+
+def test_repeated_rows_take_no_places_of_equal_vectors(spark):
+    rows = [(i, [1.0, 0.0]) for i in range(40)] * 2 + [(i, [0.5, 0.5]) for i in range(40, 80)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest(vectors, F.col("vec_id") == 0, k=10).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(1, 11))
