@@ -10,7 +10,7 @@ from gameform.plans import checks, exploration, models, refresh
 from gameform.plans.features import load_features, load_stages
 from gameform.sources.raw import read_plays
 
-from conftest import same_rows
+from table_checks import same_rows
 
 
 def test_incremental_refresh_equals_full_build(spark, odd, scratch):

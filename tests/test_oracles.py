@@ -6,7 +6,7 @@ import pytest
 
 from gameform.plans import checks, exploration, features, reports
 
-from conftest import check_sql
+from table_checks import check_sql
 
 CASES = [
     (features.build_games, features.GAMES_SQL),

@@ -8,7 +8,7 @@ from gameform.operators import reports
 from gameform.plans.features import feature_stages
 from gameform.sources.raw import read_plays, read_schedules
 
-from conftest import same_rows
+from table_checks import same_rows
 
 PRE_GAME = [
     "prev_points_for",

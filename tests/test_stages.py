@@ -13,7 +13,7 @@ from gameform.operators.validation import primary_key_check
 from gameform.plans.features import load_stages
 from gameform.sources.raw import PLAY_COLUMNS, SCHEDULE_COLUMNS, read_schedules
 
-from conftest import same_rows
+from table_checks import same_rows
 
 T0 = dt.datetime(2024, 9, 9, 12, 0, tzinfo=dt.timezone.utc)
 SCHEDULE_DDL = ", ".join(f"{c} {t}" for c, t in SCHEDULE_COLUMNS.items())

@@ -13,7 +13,7 @@ from gameform.plans.features import load_features
 from gameform.sources import catalog
 from gameform.sources.sinks import csv_scan, csv_sink
 
-from conftest import same_rows
+from table_checks import same_rows
 
 
 def test_csv_round_trip_keeps_nulls_empty_strings_and_precision(spark, scratch):
