@@ -21,9 +21,9 @@ from gameform.llm.words import NOT_SPACE, text_words
 from gameform.session import checkpoint
 
 #: Words of a block at least, unless its task has fewer; a block ends with a whole text.
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 20
 #: Words of the corpus per part, so that a part's runs fit in one task.
-PART_WORDS = 1 << 22
+PART_WORDS = 1 << 20
 #: Totals up to which the number of distinct runs is told for each total.
 SPECTRUM = 8
 
