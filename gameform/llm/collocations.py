@@ -70,7 +70,7 @@ def edges(docs: DataFrame, min_count: int) -> DataFrame:
             keys, inverse = np.unique(pairs, return_inverse=True)
             order, _ = dealt((keys % np.uint64(parts)).astype(np.int64), parts)
             going_on = np.zeros(len(block.tokens) + LONGEST, bool)
-            going_on[at] = (in_asked_order(row["answers"], order) >= min_count)[inverse]
+            going_on[at] = (in_asked_order(row["pair_counts"], order) >= min_count)[inverse]
             lang = pa.array(row["lang"], pa.string()).dictionary_encode()
             columns = {"lang": np.repeat(lang.indices.to_numpy(), np.diff(block.first)), "w0": block.tokens}
             here = np.ones(len(block.tokens), bool)
@@ -87,7 +87,7 @@ def edges(docs: DataFrame, min_count: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([named, phrase.cast(pa.string()), part["count_all"].combine_chunks()], ["lang", "phrase", "n"])
 
     answers = key_totals(blocks.mapInArrow(ask, "part int, block long, keys binary, counts binary"))
-    counted = with_answers(blocks, answers, "answers").mapInArrow(runs, "lang string, phrase string, n long")
+    counted = with_answers(blocks, answers, pair_counts="totals").mapInArrow(runs, "lang string, phrase string, n long")
     return checkpoint(counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
 
 

@@ -69,18 +69,28 @@ def _word_order(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, list]:
     return dealt((hashes[:-1] % np.uint64(parts)).astype(np.int64), parts)
 
 
-def _pair_order(hashes: np.ndarray, counts: np.ndarray, pairs: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list]:
-    """Context, word and key of distinct ``pairs``, dealt to the parts of their contexts; frequent contexts have several."""
-    context, word = np.divmod(pairs, len(hashes))
-    slices = (1 + counts[context] // SPREAD).astype(np.uint64)
-    keys = mix(mix(hashes[context]) + hashes[word])
-    part = (hashes[context] + keys % slices) % np.uint64(parts)
-    return context, word, keys, *dealt(part.astype(np.int64), parts)
-
-
-def _with_start(totals: np.ndarray) -> np.ndarray:
-    """Counts of words and the end, and that of the start: every text has one of each."""
-    return np.append(totals, totals[-1])
+def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of contexts and of pairs, by the numbers that their words have in the corpus."""
+    hashes = mix(contexts.view(np.uint64))
+    return hashes, mix(hashes + words.view(np.uint64))
+
+
+class _Counted:
+    """A block's tokens with the corpus counts of their words, and its distinct pairs of words."""
+
+    def __init__(self, row: dict, parts: int):
+        self.of, contexts, words, hashes = _sequence(read_block(row))
+        order = _word_order(hashes, parts)[0]
+        counts = in_asked_order(row["word_counts"], order)
+        # Every text has one start and one end, so both are equally frequent. No word has a number below zero.
+        self.counts, self.numbers = np.append(counts, counts[-1]), np.append(in_asked_order(row["word_numbers"], order), -1)
+        self.known, self.before, self.contexts = self.counts[words], self.counts[contexts], contexts
+        pairs, self.inverse = np.unique(contexts * len(hashes) + words, return_inverse=True)
+        self.context, self.word = np.divmod(pairs, len(hashes))
+        hashed, keys = _pair_keys(self.numbers[self.context], self.numbers[self.word])
+        # The successors of a frequent context are spread over several parts.
+        part = (hashed + keys % (1 + self.counts[self.context] // SPREAD).astype(np.uint64)) % np.uint64(parts)
+        self.order, self.used = dealt(part.astype(np.int64), parts)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -111,46 +121,43 @@ def katz_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                 "keys": [pack(keys[a:b]) for _, a, b in used], "counts": [pack(counts[a:b]) for _, a, b in used],
             })
 
-    word_counts = key_totals(blocks.mapInArrow(ask_words, "part int, block long, keys binary, counts binary"))
+    word_counts = key_totals(blocks.mapInArrow(ask_words, "part int, block long, keys binary, counts binary"), parts)
     spectrum = word_counts.where("spectrum is not null").select(F.posexplode("spectrum").alias("r", "n")).groupBy("r").agg(F.sum("n").alias("n"))
     found = {r.r: r.n for r in spectrum.collect()}
     model = WordModel(tokens, [found.get(r, 0) for r in range(max(found, default=DISCOUNTED + 1) + 1)])
-    counted = with_answers(blocks, word_counts, "word_counts")
+    counted = with_answers(blocks, word_counts, word_counts="totals", word_numbers="numbers")
 
     def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            of, contexts, words, hashes = _sequence(read_block(row))
-            totals = _with_start(in_asked_order(row["word_counts"], _word_order(hashes, parts)[0]))
-            pairs, inverse = np.unique(contexts * len(hashes) + words, return_inverse=True)
-            counts = np.bincount(inverse[np.array(row["training"])[of]], minlength=len(pairs))
-            context, word, keys, order, used = _pair_order(hashes, totals, pairs, parts)
-            columns = {"keys": keys, "contexts": hashes[context], "words": totals[word], "counts": counts}
-            columns = {name: values[order] for name, values in columns.items()}
+            b = _Counted(row, parts)
+            counts = np.bincount(b.inverse[np.array(row["training"])[b.of]], minlength=len(b.order))
+            columns = {"contexts": b.numbers[b.context], "words": b.numbers[b.word], "word_counts": b.counts[b.word], "counts": counts}
+            columns = {name: values[b.order] for name, values in columns.items()}
             yield pa.RecordBatch.from_pydict({
-                "part": pa.array([p for p, _, _ in used], pa.int32()), "block": pa.array([row["block"]] * len(used), pa.int64()),
-                **{name: [pack(values[a:b]) for _, a, b in used] for name, values in columns.items()},
+                "part": pa.array([p for p, _, _ in b.used], pa.int32()), "block": pa.array([row["block"]] * len(b.used), pa.int64()),
+                **{name: [pack(values[i:j]) for _, i, j in b.used] for name, values in columns.items()},
             })
 
     bins = [f"n{r}" for r in range(1, DISCOUNTED + 3)]
 
     def total(group: pa.Table) -> pa.Table:
-        column = lambda name, dtype: [unpack(x, dtype) for x in group[name].to_pylist()]
-        keys = column("keys", np.uint64)
-        _, where, totals, inverse = add_up(keys, column("counts", np.int64))
-        answers = np.split(totals[inverse], np.cumsum([len(k) for k in keys])[:-1])
+        column = lambda name: [unpack(x, np.int64) for x in group[name].to_pylist()]
+        contexts, words = column("contexts"), column("words")
+        _, where, totals, inverse = add_up([_pair_keys(c, w)[1] for c, w in zip(contexts, words)], column("counts"))
+        answers = np.split(totals[inverse], np.cumsum([len(w) for w in words])[:-1])
         where, seen = where[totals > 0], totals[totals > 0]
-        contexts, of = np.unique(np.concatenate(column("contexts", np.uint64))[where], return_inverse=True)
-        lower = model.probability(np.concatenate(column("words", np.int64))[where])
+        contexts, of = np.unique(np.concatenate(contexts)[where], return_inverse=True)
+        lower = model.probability(np.concatenate(column("word_counts"))[where])
         cells = np.bincount(of * len(bins) + np.minimum(seen, len(bins)) - 1, minlength=len(contexts) * len(bins)).reshape(-1, len(bins))
         sums = pa.table({
-            "context": contexts.view(np.int64), "total": np.bincount(of, seen, len(contexts)).astype(np.int64),
+            "context": contexts, "total": np.bincount(of, seen, len(contexts)).astype(np.int64),
             "lower": np.bincount(of, lower, len(contexts)).astype(float), **{b: cells[:, i] for i, b in enumerate(bins)},
         })
         told = pa.table({"block": group["block"], "part": group["part"], "totals": [pack(a) for a in answers]})
         return pa.concat_tables([told, sums], promote_options="default").select([*told.column_names, *sums.column_names])
 
     ddl = f"block long, part int, totals binary, context long, total long, lower double, {', '.join(f'{b} long' for b in bins)}"
-    asked = counted.mapInArrow(ask_pairs, "part int, block long, keys binary, contexts binary, words binary, counts binary")
+    asked = counted.mapInArrow(ask_pairs, "part int, block long, contexts binary, words binary, word_counts binary, counts binary")
     pair_counts = checkpoint(asked.groupBy("part").applyInArrow(total, ddl))
     contexts = pair_counts.where("context is not null").groupBy("context").agg(*[F.sum(c).alias(c) for c in ["total", "lower", *bins]])
     contexts = checkpoint(contexts)
@@ -159,26 +166,23 @@ def katz_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, ids in ((batch.slice(i, 1).to_pylist()[0], batch["doc_id"][i].values) for batch in batches for i in range(len(batch))):
-            of, contexts, words, hashes = _sequence(read_block(row))
-            totals = _with_start(in_asked_order(row["word_counts"], _word_order(hashes, parts)[0]))
-            pairs, inverse = np.unique(contexts * len(hashes) + words, return_inverse=True)
-            seen = in_asked_order(row["pair_counts"], _pair_order(hashes, totals, pairs, parts)[3])[inverse]
-            known, before = totals[words], totals[contexts]
-            pair = (seen - pair_losses[np.minimum(seen, DISCOUNTED)]) / np.maximum(before, 1)
-            score = np.log10(np.where(seen > 0, pair, model.probability(known)))
-            backed_off = (seen == 0) & (before > 0)
+            b = _Counted(row, parts)
+            of, seen = b.of, in_asked_order(row["pair_counts"], b.order)[b.inverse]
+            pair = (seen - pair_losses[np.minimum(seen, DISCOUNTED)]) / np.maximum(b.before, 1)
+            score = np.log10(np.where(seen > 0, pair, model.probability(b.known)))
+            backed_off = (seen == 0) & (b.before > 0)
             n = len(ids)
             bounds = np.concatenate([[0], np.cumsum(np.bincount(of[backed_off], minlength=n))])
-            base = np.log10((known + 1) / (model.tokens + model.distinct + 1))
+            base = np.log10((b.known + 1) / (model.tokens + model.distinct + 1))
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([row["block"]] * n, pa.int64()), "place": pa.array(range(n), pa.int32()), "doc_id": ids,
-                "held_out": [not x for x in row["training"]], "n_tokens": np.bincount(of, minlength=n), "n_known": np.bincount(of[known > 0], minlength=n),
+                "held_out": [not x for x in row["training"]], "n_tokens": np.bincount(of, minlength=n), "n_known": np.bincount(of[b.known > 0], minlength=n),
                 "base_score": np.bincount(of, base, n), "score": np.bincount(of, score, n),
-                "contexts": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), hashes[contexts[backed_off]].view(np.int64)),
+                "contexts": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), b.numbers[b.contexts[backed_off]]),
             })
 
     ddl = f"block long, place int, doc_id {docs.schema[id_col].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, base_score double, score double, contexts array<long>"
-    scored = checkpoint(with_answers(counted, pair_counts.where("block is not null"), "pair_counts").mapInArrow(evaluate, ddl))
+    scored = checkpoint(with_answers(counted, pair_counts.where("block is not null"), pair_counts="totals").mapInArrow(evaluate, ddl))
 
     lost = sum(F.col(b) * float(pair_losses[min(r, DISCOUNTED)]) for r, b in enumerate(bins, 1))
     weights = contexts.select("context", F.log10(lost / F.col("total") / (1 - F.col("lower"))).alias("weight"))

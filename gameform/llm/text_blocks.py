@@ -149,30 +149,37 @@ def add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     return distinct, where, totals, inverse
 
 
-def key_totals(requests: DataFrame) -> DataFrame:
-    """Totals of the keys in ``requests`` (part, block, keys, counts) over all blocks: (block, part, totals, spectrum).
+def key_totals(requests: DataFrame, parts: int = 0) -> DataFrame:
+    """Totals of the keys in ``requests`` (part, block, keys, counts) over all blocks: (block, part, totals, numbers, spectrum).
 
-    ``totals`` follows the order of the block's keys. One row of each part has a ``spectrum``: the number of distinct keys
-    with a total of 0, 1, ... and at last of ``SPECTRUM`` or more.
+    ``totals`` follows the order of the block's keys. With ``parts``, so does ``numbers``: a number of its own for every key
+    of the corpus, small for frequent ones. One row of each part has a ``spectrum``: the number of distinct keys with a
+    total of 0, 1, ... and at last of ``SPECTRUM`` or more.
     """
 
     def total(group: pa.Table) -> pa.Table:
         keys = [unpack(k, np.uint64) for k in group["keys"].to_pylist()]
+        bounds = np.cumsum([len(k) for k in keys])[:-1]
         _, _, totals, inverse = add_up(keys, [unpack(c, np.int64) for c in group["counts"].to_pylist()])
-        answers = np.split(totals[inverse], np.cumsum([len(k) for k in keys])[:-1])
         spectrum = np.bincount(np.minimum(totals, SPECTRUM), minlength=SPECTRUM + 1)
+        numbers = None
+        if parts:
+            place = np.empty(len(totals), np.int64)
+            place[np.argsort(-totals, kind="stable")] = np.arange(len(totals)) * parts + group["part"][0].as_py()
+            numbers = [pack(n) for n in np.split(place[inverse], bounds)]
         return pa.table({
-            "block": group["block"], "part": group["part"], "totals": [pack(a) for a in answers],
+            "block": group["block"], "part": group["part"], "totals": [pack(t) for t in np.split(totals[inverse], bounds)],
+            "numbers": pa.array(numbers or [None] * len(keys), pa.binary()),
             "spectrum": pa.array([spectrum, *[None] * (len(keys) - 1)], pa.list_(pa.int64())),
         })
 
-    return checkpoint(requests.groupBy("part").applyInArrow(total, "block long, part int, totals binary, spectrum array<long>"))
+    return checkpoint(requests.groupBy("part").applyInArrow(total, "block long, part int, totals binary, numbers binary, spectrum array<long>"))
 
 
-def with_answers(blocks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
-    """``blocks`` with the answers (block, part, totals) to each as an array in the order of its parts."""
-    each = answers.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "totals"))).alias("found"))
-    return blocks.join(each.select("block", F.col("found.totals").alias(name)), "block", "left")
+def with_answers(blocks: DataFrame, answers: DataFrame, **names: str) -> DataFrame:
+    """``blocks`` with columns of ``answers`` (block, part, ...) as arrays in the order of the parts, named ``name=column``."""
+    each = answers.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", *names.values()))).alias("found"))
+    return blocks.join(each.select("block", *[F.col(f"found.{c}").alias(name) for name, c in names.items()]), "block", "left")
 
 
 def in_asked_order(answers: list[bytes] | None, order: np.ndarray) -> np.ndarray:
