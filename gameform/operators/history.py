@@ -127,16 +127,20 @@ def drop_previous(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if "__prev" in c and c.startswith("_")])
 
 
+def history_columns(df: DataFrame, size: int = 3, measures=HISTORY_MEASURES) -> DataFrame:
+    """``team_games_with_rolling`` from rows that hold the ``size`` previous values of every measure."""
+    df = df.withColumns({lag_col: F.col(prev_name(m, 1)).cast("double") for m, lag_col, _ in measures})
+    df = df.withColumns({roll_col: rolling_mean(m, size) for m, _, roll_col in measures})
+    return conform(drop_previous(df), TEAM_GAMES_WITH_ROLLING)
+
+
 def add_history(
     team_games: DataFrame, size: int = 3, measures=HISTORY_MEASURES, materialize: bool = True
 ) -> DataFrame:
     """``team_games_with_rolling``: point_diff, six lags and six rolling means of ``size``."""
     df = team_games.withColumn("point_diff", point_diff("points_for", "points_against"))
     names = [m for m, _, _ in measures]
-    df = previous_values(df, names, depth=size, materialize=materialize)
-    df = df.withColumns({lag_col: F.col(prev_name(m, 1)).cast("double") for m, lag_col, _ in measures})
-    df = df.withColumns({roll_col: rolling_mean(m, size) for m, _, roll_col in measures})
-    return conform(drop_previous(df), TEAM_GAMES_WITH_ROLLING)
+    return history_columns(previous_values(df, names, depth=size, materialize=materialize), size, measures)
 
 
 def lag_features(
