@@ -1,19 +1,8 @@
 """Incremental refresh of the feature table after new or corrected rows arrive.
 
-Features are first built from the rows loaded before a cut time. Rows that
-arrive later (new or corrected schedule records, late plays) touch a set of
-games; the sides of those games, in their earlier and their current version,
-are the affected teams. Only they are recomputed, over their whole history,
-because a team's rolling form depends on all its earlier games:
-
-* rows of affected teams come from the full tables;
-* rows of unaffected teams that played an affected team keep their own
-  columns and get fresh opponent columns;
-* every other row is kept as it was.
-
-The result equals a full rebuild row for row. The affected-team set is a
-semi-join input; adaptive execution broadcasts it only when its measured
-size is small, and shuffles otherwise.
+Features are first built from the rows loaded before a cut time. Rows that arrive later (new or corrected schedule records,
+late plays) touch a set of games. Only these games are built again; their changed team rows are then passed on to the few
+rows that build on them, and those alone are written. The result equals a full rebuild row for row.
 """
 
 from __future__ import annotations
@@ -24,59 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameform.operators.games import select_games
-from gameform.operators.history import add_history
-from gameform.operators.matchups import model_feature_rows
 from gameform.operators.play_stats import attach_stats, team_game_stats
+from gameform.operators.propagation import KEY, changed_rows, reached_features
 from gameform.operators.team_games import team_game_rows
 from gameform.plans.features import write_stages
-from gameform.schemas import MODEL_FEATURES, TEAM_GAMES_WITH_ROLLING, conform
-from gameform.session import join_path, run_dir
+from gameform.schemas import MODEL_FEATURES, conform
+from gameform.session import checkpoint, join_path, run_dir
 from gameform.sources.raw import read_plays, read_schedules
 from gameform.sources.sinks import parquet_sink
 
 DEFAULT_CUT = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
-def affected_teams(old_games: DataFrame, new_games: DataFrame, changed_games: DataFrame) -> DataFrame:
-    """Both sides, in the old and the new version, of every changed game."""
-    both = old_games.unionByName(new_games).join(changed_games, "game_id", "left_semi")
-    return both.select(F.explode(F.array("home_team", "away_team")).alias("team")).distinct()
-
-
-def refresh_features(
-    base_rolling: DataFrame,
-    base_features: DataFrame,
-    base_games: DataFrame,
-    schedules: DataFrame,
-    plays: DataFrame,
-    changed_games: DataFrame,
-) -> DataFrame:
-    """The feature table after the changes, recomputing only what the changes reach."""
-    games = select_games(schedules)
-    teams = affected_teams(base_games, games, changed_games)
-    rows = team_game_rows(games).join(teams, "team", "left_semi")
-    their_plays = plays.join(rows.select("game_id").distinct(), "game_id", "left_semi")
-    rolling = add_history(attach_stats(rows, team_game_stats(their_plays)))
-    touched_games = rolling.select("game_id").distinct()
-    partners = (
-        base_rolling.join(teams, "team", "left_anti").join(touched_games, "game_id", "left_semi")
-    )
-    pool = conform(rolling, TEAM_GAMES_WITH_ROLLING).unionByName(conform(partners, TEAM_GAMES_WITH_ROLLING))
-    refreshed = model_feature_rows(pool)
-    kept = base_features.join(teams, "team", "left_anti").join(
-        teams.withColumnRenamed("team", "opponent"), "opponent", "left_anti"
-    )
-    return conform(kept, MODEL_FEATURES).unionByName(conform(refreshed, MODEL_FEATURES))
-
-
 def incremental_feature_refresh(
     spark: SparkSession, source_dir: str, cut: datetime = DEFAULT_CUT, out_dir: str | None = None
 ) -> DataFrame:
     """Build features from rows before ``cut``, then apply every later row incrementally.
 
-    Writes the base stages and the refreshed feature table below ``out_dir``
-    (each write replaces its folder, so a rerun after a stop is safe) and
-    returns game_id, team and the four differentials of the refreshed table.
+    Writes the base stages to ``<out_dir>/base`` and the feature rows that later rows reach to ``<out_dir>/changes`` (each
+    write replaces its folder, so a rerun after a stop is safe). Returns game_id, team and the four differentials of the
+    refreshed table, see :func:`refreshed_features`.
     """
     out_dir = out_dir or run_dir(spark, "refresh")
     schedules = read_schedules(spark, source_dir)
@@ -88,17 +44,21 @@ def incremental_feature_refresh(
         plays.filter(F.col("ingested_at") < cut_at),
         join_path(out_dir, "base"),
     )
-    changed = (
-        schedules.filter(F.col("loaded_at") >= cut_at)
-        .select("game_id")
-        .unionByName(plays.filter(F.col("ingested_at") >= cut_at).select("game_id"))
-        .distinct()
-    )
-    refreshed = refresh_features(
-        base["team_games_with_rolling"], base["model_features"], base["games"], schedules, plays, changed
-    )
-    path = join_path(out_dir, "model_features")
-    parquet_sink(refreshed, path, MODEL_FEATURES)
-    return spark.read.parquet(path).select(
+    later = schedules.filter(F.col("loaded_at") >= cut_at).select("game_id")
+    touched = checkpoint(later.unionByName(plays.filter(F.col("ingested_at") >= cut_at).select("game_id")).distinct())
+    games = select_games(schedules.join(touched, "game_id", "left_semi"))
+    fresh = checkpoint(attach_stats(team_game_rows(games), team_game_stats(plays.join(touched, "game_id", "left_semi"))))
+    features = base["model_features"]
+    team_rows = base["team_games_with_stats"].join(touched, "game_id", "left_anti").unionByName(fresh)
+    changed = changed_rows(fresh, features.join(touched, "game_id", "left_semi"))
+    parquet_sink(reached_features(team_rows, features, changed), join_path(out_dir, "changes"), MODEL_FEATURES)
+    return refreshed_features(spark, out_dir).select(
         "game_id", "team", "epa_diff_3", "win_pct_diff_3", "turnover_diff_3", "point_diff_gap_3"
     )
+
+
+def refreshed_features(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The feature table after a refresh: its changed rows, and those of the base that no change reached."""
+    changes = spark.read.parquet(join_path(out_dir, "changes"))
+    base = spark.read.parquet(join_path(out_dir, "base", "model_features"))
+    return conform(base.join(changes.select(*KEY), KEY, "left_anti"), MODEL_FEATURES).unionByName(changes)

@@ -82,6 +82,39 @@ def load_report_tables(
     return catalog.load_report_tables(spark, stages, database, join_path(out_dir, "staging"))
 
 
+def append_season_to_report_tables(
+    spark: SparkSession, source_dir: str, database: str, season: int = 2025, out_dir: str | None = None
+) -> DataFrame:
+    """Add the stage rows of ``season`` to the standing report tables of ``database``; rows per table before and after.
+
+    Stages are computed over all seasons, so the season's first games have form from the season before. A season that is
+    there already fails the key check and changes nothing.
+    """
+    out_dir = out_dir or run_dir(spark, "catalog")
+    stages = write_stages(spark, read_schedules(spark, source_dir), read_plays(spark, source_dir), join_path(out_dir, "stages"))
+    added = {name: rows.filter(F.col("season") == season) for name, rows in stages.items()}
+    return catalog.append_stages(spark, added, database, join_path(out_dir, "staging"))
+
+
+def export_all_stages_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all five stage tables as headed CSV, read them back typed, and report every column's filled values."""
+    out_dir = out_dir or run_dir(spark, "csv")
+    stages = write_stages(spark, read_schedules(spark, source_dir), read_plays(spark, source_dir), join_path(out_dir, "stages"))
+    report = None
+    for name, columns in STAGES.items():
+        path = join_path(out_dir, "csv", name)
+        csv_sink(stages[name], path, columns)
+        back = csv_scan(spark, path, columns)
+        counts = back.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c, _ in columns])
+        lines = [
+            F.struct(F.lit(c).alias("column"), F.lit(i).alias("position"), F.lit(t).alias("type"), F.col("_rows").alias("rows"), F.col(c).alias("filled"))
+            for i, (c, t) in enumerate(columns, 1)
+        ]
+        part = counts.select(F.lit(name).alias("stage"), F.inline(F.array(*lines)))
+        report = part if report is None else report.unionByName(part)
+    return report
+
+
 def dashboard_extracts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the dashboard's result tables as headed CSV, one folder per table."""
     out_dir = out_dir or run_dir(spark, "extracts")

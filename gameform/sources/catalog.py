@@ -1,15 +1,20 @@
 """Catalog tables for the report layer, and a gated append of the stage outputs.
 
-:func:`create_report_tables` drops and recreates the five stage tables with
-their declared types. :func:`load_report_tables` checks the games key over
-the new rows plus the rows already stored, and appends nothing when any key
-is null or repeated. Each stage is first staged as Parquet, so the appends
-that follow only copy already-computed rows and a failure while computing
-any stage leaves every table untouched.
+:func:`create_report_tables` drops and recreates the five report tables with
+their declared types. :func:`append_stages` checks the games key over the new
+rows plus the rows already stored, and appends nothing when any key is null
+or repeated.
+
+An append is all or none. Rows are stored in partitions by load, and each
+report table is a view of the loads named in ``committed_loads``. The five
+writes of a load stay invisible until its one row there makes them all count.
+A load that breaks off before leaves every report table as it was.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,44 +38,58 @@ def _ddl(columns: list[tuple[str, str]]) -> str:
 
 
 def create_report_tables(spark: SparkSession, database: str, location: str) -> None:
-    """Drop the five stage tables of ``database`` if present and recreate them empty."""
+    """Drop the five report tables of ``database`` if present and recreate them empty."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.committed_loads")
+    spark.sql(f"CREATE TABLE `{database}`.committed_loads (load_id STRING) USING parquet")
     for name in REPORT_TABLES:
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        # A managed table: dropping it removes its rows, so the new one is empty.
-        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({_ddl(STAGES[name])}) USING parquet")
+        spark.sql(f"DROP VIEW IF EXISTS `{database}`.`{name}`")
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}_by_load`")
+        # Managed tables: dropping one removes its rows, so the new one is empty.
+        spark.sql(f"CREATE TABLE `{database}`.`{name}_by_load` ({_ddl(STAGES[name])}, load_id STRING) USING parquet PARTITIONED BY (load_id)")
+        columns = ", ".join(f"`{c}`" for c, _ in STAGES[name])
+        spark.sql(
+            f"CREATE VIEW `{database}`.`{name}` AS SELECT {columns} FROM `{database}`.`{name}_by_load` "
+            f"WHERE load_id IN (SELECT load_id FROM `{database}`.committed_loads)"
+        )
 
 
-def load_report_tables(
-    spark: SparkSession, stages: dict[str, DataFrame], database: str, staging_dir: str
-) -> DataFrame:
-    """Append each stage to its table by column name after the games key check.
-
-    Raises :class:`KeyViolation` naming the offending game_ids; then nothing
-    is written to the tables. The full list of violations is written to
-    ``<staging_dir>/key_violations`` and the message names the first
-    ``MESSAGE_IDS`` of them. Returns (table_name, rows_loaded).
-    """
-    existing = spark.table(f"`{database}`.`games`")
+def _check_games(games: DataFrame, existing: DataFrame, staging_dir: str) -> None:
     violations_path = join_path(staging_dir, "key_violations")
-    parquet_sink(primary_key_check(stages["games"], existing), violations_path)
-    violations = spark.read.parquet(violations_path)
+    parquet_sink(primary_key_check(games, existing), violations_path)
+    violations = games.sparkSession.read.parquet(violations_path)
     total = violations.count()
     if total:
         shown = violations.orderBy(F.col("game_id").asc_nulls_first()).limit(MESSAGE_IDS).collect()
         ids = ", ".join(str(r["game_id"]) for r in shown)
         more = f" and {total - len(shown)} more (all listed in {violations_path})" if total > len(shown) else ""
         raise KeyViolation(f"games key check failed for game_id values: {ids}{more}")
-    staged = {}
-    for name in REPORT_TABLES:
-        path = join_path(staging_dir, name)
-        parquet_sink(stages[name], path, STAGES[name])
-        staged[name] = spark.read.parquet(path)
-    counts = []
+
+
+def append_stages(spark: SparkSession, stages: dict[str, DataFrame], database: str, staging_dir: str) -> DataFrame:
+    """Append each stage to its report table by column name, all five or none, after the games key check.
+
+    Raises :class:`KeyViolation` naming the offending game_ids; then no table changes. The full list of violations is
+    written to ``<staging_dir>/key_violations`` and the message names the first ``MESSAGE_IDS`` of them. Returns
+    (table_name, rows_before, rows_added, rows_after).
+    """
+    _check_games(stages["games"], spark.table(f"`{database}`.`games`"), staging_dir)
+    before = {r["table_name"]: r["rows"] for r in table_rows(spark, database).collect()}
+    load_id = uuid.uuid4().hex
     for name in REPORT_TABLES:
-        conform(staged[name], STAGES[name]).write.insertInto(f"`{database}`.`{name}`", overwrite=False)
-        counts.append((name, staged[name].count()))
-    return spark.createDataFrame(counts, "table_name string, rows_loaded bigint")
+        rows = conform(stages[name], STAGES[name]).withColumn("load_id", F.lit(load_id))
+        rows.write.insertInto(f"`{database}`.`{name}_by_load`", overwrite=False)
+    spark.createDataFrame([(load_id,)], "load_id string").coalesce(1).write.insertInto(f"`{database}`.committed_loads", overwrite=False)
+    after = {r["table_name"]: r["rows"] for r in table_rows(spark, database).collect()}
+    counts = [(name, before[name], after[name] - before[name], after[name]) for name in REPORT_TABLES]
+    return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
+
+
+def load_report_tables(
+    spark: SparkSession, stages: dict[str, DataFrame], database: str, staging_dir: str
+) -> DataFrame:
+    """:func:`append_stages`, reported as (table_name, rows_loaded)."""
+    return append_stages(spark, stages, database, staging_dir).select("table_name", F.col("rows_added").alias("rows_loaded"))
 
 
 def table_rows(spark: SparkSession, database: str) -> DataFrame:

@@ -67,14 +67,19 @@ def typed(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in columns.items()])
 
 
-def read_schedules(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw schedule records, used columns only, typed."""
-    return typed(parquet_scan(spark, table_path(source_dir, "schedules")), SCHEDULE_COLUMNS)
+def read_schedules(spark: SparkSession, source_dir: str, **more: str) -> DataFrame:
+    """Raw schedule records, used columns only, typed; ``more`` names further columns with their types."""
+    return typed(parquet_scan(spark, table_path(source_dir, "schedules")), SCHEDULE_COLUMNS | more)
 
 
-def read_plays(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw play rows, used columns only, typed."""
-    return typed(parquet_scan(spark, table_path(source_dir, "plays")), PLAY_COLUMNS)
+def read_plays(spark: SparkSession, source_dir: str, **more: str) -> DataFrame:
+    """Raw play rows, used columns only, typed; ``more`` names further columns with their types."""
+    return typed(parquet_scan(spark, table_path(source_dir, "plays")), PLAY_COLUMNS | more)
+
+
+def read_play_drives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drive of each play."""
+    return typed(parquet_scan(spark, table_path(source_dir, "play_drives")), {"play_id": "bigint", "drive_id": "bigint"})
 
 
 def read_feature_sets(spark: SparkSession, source_dir: str) -> DataFrame:

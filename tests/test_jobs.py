@@ -15,7 +15,7 @@ from table_checks import same_rows
 
 def test_incremental_refresh_equals_full_build(spark, odd, scratch):
     refresh.incremental_feature_refresh(spark, odd, out_dir=scratch).count()
-    got = spark.read.parquet(os.path.join(scratch, "model_features"))
+    got = refresh.refreshed_features(spark, scratch)
     same_rows(got.toPandas(), load_features(spark, odd).toPandas())
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from gameform.plans import checks, exploration, features, reports
+from gameform.plans import checks, exploration, features, forecasts, form, reports
 
 from table_checks import check_sql
 
@@ -41,6 +41,10 @@ CASES = [
     (exploration.scatter_density, exploration.SCATTER_DENSITY_SQL),
     (exploration.location_win_rate, exploration.LOCATION_WIN_RATE_SQL),
     (exploration.form_bin_win_rate, exploration.FORM_BIN_WIN_RATE_SQL),
+    (forecasts.indicator_strength, forecasts.INDICATOR_STRENGTH_SQL),
+    (form.opponent_adjusted_form, form.OPPONENT_ADJUSTED_FORM_SQL),
+    (form.form_known_at_kickoff, form.FORM_KNOWN_AT_KICKOFF_SQL),
+    (form.drive_efficiency, form.DRIVE_EFFICIENCY_SQL),
     (checks.primary_key_check, checks.PRIMARY_KEY_CHECK_SQL),
     (checks.gameday_parse_audit, checks.GAMEDAY_PARSE_AUDIT_SQL),
     (checks.late_play_audit, checks.LATE_PLAY_AUDIT_SQL),

@@ -86,7 +86,9 @@ def test_recreated_report_tables_are_empty(spark, scratch):
     from gameform.sources import catalog
 
     catalog.create_report_tables(spark, "recreated", scratch + "/warehouse")
-    spark.sql("INSERT INTO recreated.games (game_id) VALUES ('G')")
+    spark.sql("INSERT INTO recreated.committed_loads VALUES ('first')")
+    spark.sql("INSERT INTO recreated.games_by_load (game_id, load_id) VALUES ('G', 'first')")
+    assert spark.table("recreated.games").count() == 1
     catalog.create_report_tables(spark, "recreated", scratch + "/warehouse")
     assert spark.table("recreated.games").count() == 0
 
@@ -109,3 +111,48 @@ def test_standing_report_tables_take_more_rows(spark, odd, scratch, monkeypatch)
     monkeypatch.setattr(storage, "write_stages", lambda *a, **k: one("second"))
     storage.load_report_tables(spark, odd, database="standing", out_dir=scratch + "/b", recreate=False)
     assert {r.game_id for r in spark.table("standing.games").collect()} == {"first", "second"}
+
+
+def test_a_season_is_added_to_all_tables_or_none(spark, odd, scratch, monkeypatch):
+    from gameform.plans.features import write_stages
+    from gameform.sources.raw import read_plays, read_schedules
+
+    stages = write_stages(spark, read_schedules(spark, odd), read_plays(spark, odd), scratch + "/all")
+    catalog.create_report_tables(spark, "by_season", scratch + "/warehouse")
+    catalog.append_stages(spark, {n: rows.where("season < 2025") for n, rows in stages.items()}, "by_season", scratch + "/earlier")
+    stored = lambda: {r.table_name: r.rows for r in catalog.table_rows(spark, "by_season").collect()}
+    before = stored()
+
+    conform, calls = catalog.conform, []
+    def breaks_off(df, columns):
+        calls.append(1)
+        if len(calls) > 2:
+            raise OSError("the third table cannot be written")
+        return conform(df, columns)
+    monkeypatch.setattr(catalog, "conform", breaks_off)
+    with pytest.raises(OSError):
+        storage.append_season_to_report_tables(spark, odd, "by_season", out_dir=scratch + "/broken")
+    monkeypatch.setattr(catalog, "conform", conform)
+    assert len(calls) == 3 and stored() == before
+
+    added = {r.table_name: r for r in storage.append_season_to_report_tables(spark, odd, "by_season", out_dir=scratch + "/added").collect()}
+    for name, rows in stages.items():
+        assert (added[name].rows_before, added[name].rows_after) == (before[name], rows.count())
+        assert added[name].rows_added == rows.where("season = 2025").count() > 0
+    same_rows(spark.table("by_season.model_features").toPandas(), stages["model_features"].toPandas())
+
+    with pytest.raises(catalog.KeyViolation, match="2025_"):
+        storage.append_season_to_report_tables(spark, odd, "by_season", out_dir=scratch + "/again")
+    assert stored() == {name: r.rows_after for name, r in added.items()}
+
+
+def test_all_stages_as_csv(spark, odd, scratch):
+    from gameform.plans.features import load_stages
+
+    got = storage.export_all_stages_csv(spark, odd, out_dir=scratch).collect()
+    assert len(got) == 114
+    rows = load_stages(spark, odd).model_features.toPandas()
+    mine = [r for r in got if r.stage == "model_features"]
+    assert [r.column for r in sorted(mine, key=lambda r: r.position)] == list(rows.columns)
+    assert all((r.rows, r.filled) == (len(rows), rows[r.column].notna().sum()) for r in mine)
+    assert {r.type for r in got} == {"string", "int", "double", "date"}
