@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gameform.llm.tables import connected_groups, read_table
+from gameform.llm.tables import connected_groups, possible, read_table
 from gameform.llm.words import NOT_SPACE, mix, shingle_sets, text_words
 from gameform.session import checkpoint
 
@@ -115,7 +115,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, perc
                 )
 
     found = (
-        texts.withColumn("text_key", F.xxhash64("text")).join(wanted, "text_key", "left_semi")
+        possible(texts.withColumn("text_key", F.xxhash64("text")), "text_key", wanted).where("marked").join(wanted, "text_key", "left_semi")
         .select("text").mapInArrow(runs, "key long, runs array<long>")
     )
     found = checkpoint(found.dropDuplicates(["key"]))
