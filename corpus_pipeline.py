@@ -6,12 +6,14 @@ target weights and encodes the result. ``run`` applies the stages to the ``docum
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gameform.llm import byte_bpe, exact_dedup, jaccard_join, mixing, quality
-from gameform.llm.tables import read_table
+from gameform.llm.tables import read_table, without
 from gameform.session import checkpoint, run_dir, stored_result
 
 #: Documents are near copies if their runs of so many words are alike to this percentage.
@@ -46,32 +48,32 @@ def reject_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Documents that the quality classifier keeps."""
     rows = _numbered(docs)
 
-    def good() -> DataFrame:
+    def poor() -> DataFrame:
         labels = read_table(spark, sf_dir, "labels").select(F.col("doc_id").alias("label_id"), "quality")
         labels = rows.select("row", "doc.doc_id").join(labels, F.col("doc_id") == F.col("label_id"))
         labels = labels.select(F.col("row").alias("doc_id"), "quality")
         scores = quality.score(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.lang", "doc.source"), labels)
-        return scores.where("keep").select(F.col("doc_id").alias("row"))
+        return scores.where("not keep").select(F.col("doc_id").alias("row"))
 
-    return rows.join(stored_result(spark, good), "row", "left_semi").select("doc.*")
+    return without(rows, "row", stored_result(spark, poor)).select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, the document with the largest id."""
     rows = _numbered(docs)
-    kept = stored_result(spark, lambda: exact_dedup.copies(rows.select(_id().alias("doc_id"), "doc.text")).where("kept").select("doc_id.row"))
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    copies = stored_result(spark, lambda: exact_dedup.copies(rows.select(_id().alias("doc_id"), "doc.text")).where("not kept").select("doc_id.row"))
+    return without(rows, "row", copies).select("doc.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id."""
     rows = _numbered(docs)
 
-    def first() -> DataFrame:
+    def others() -> DataFrame:
         found = jaccard_join.similar_groups(rows.select(_id().alias("doc_id"), "doc.text"), size=NEAR_WORDS, percent=NEAR_PERCENT)
-        return found.where("doc_id = component_id").select("doc_id.row")
+        return found.where("doc_id != component_id").select("doc_id.row")
 
-    return rows.join(stored_result(spark, first), "row", "left_semi").select("doc.*")
+    return without(rows, "row", stored_result(spark, others)).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,10 +83,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     def taken() -> DataFrame:
         drawn = rows.select(F.col("row").alias("doc_id"), "doc.source", "doc.text", _content().alias("content"))
         mixed = mixing.mix(drawn, mixing.word_count(F.col("text")), drawn_by="content")
-        return mixed.where("copies > 0").select(F.col("doc_id").alias("row"), "copies")
+        return mixed.select(F.col("doc_id").alias("row"), "copies")
 
-    rows = rows.join(stored_result(spark, taken), "row")
-    return rows.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
+    copies = stored_result(spark, taken)
+    most = copies.agg(F.max("copies")).first()[0] or 0
+    # One round for every time that a document can be taken; each leaves out those taken less often.
+    rounds = [without(rows, "row", copies.where(F.col("copies") < n).select("row")) for n in range(1, most + 1)]
+    return reduce(DataFrame.union, rounds).select("doc.*") if rounds else docs.limit(0)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
