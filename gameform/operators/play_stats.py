@@ -6,10 +6,8 @@ and ``play_type`` is exactly ``run`` or ``pass``. Repeated deliveries of a
 flags as 0.
 
 Scale: the filter and the column projection reach the Parquet scan (the
-long ``play_text`` is never read). The repeat removal is a hash aggregate
-over the projected columns with map-side combine, so a heavily copied play
-collapses before its shuffle; the per-team aggregate is partial and final,
-so its shuffle carries one partial row per group and map task.
+long ``play_text`` is never read). The plays are partitioned by game once;
+removing repeats and the aggregate per team both run in place.
 """
 
 from __future__ import annotations
