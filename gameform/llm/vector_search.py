@@ -2,10 +2,11 @@
 
 A sample of the vectors is halved again and again into equally large cells, whose centres head the posting lists. Every
 vector joins the list of its nearest centre, and vectors near a border join the lists beyond it too. A query walks a
-neighbour graph of the centres, which each task holds in memory, and visits the lists of the nearest ones. How many
-depends on the data: a sample of the queries is first answered by comparison with all vectors, and the lists that hold
-enough of these answers set the number for all. Inner products are compared as distances after one more component has
-given all vectors the same length.
+neighbour graph of the centres, which each task holds in memory, and visits the lists whose centres are hardly further
+than the nearest one. The data set how much further: a sample of the queries is first answered by comparison with all
+vectors, and the ratio of distances that meets enough of these answers holds for all. So queries in a dense cluster visit
+one list or a few, and those among scattered vectors many. Inner products are compared as distances after one more
+component has given all vectors the same length.
 
 Equal vectors are one entry, and long lists are cut into blocks, so a vector that a third of the rows share loads no
 single task.
@@ -13,23 +14,27 @@ single task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from gameform.llm.tables import read_table
 from gameform.session import checkpoint
 
-#: Vectors to which the index is fitted, at most; all vectors are indexed.
+#: Vectors that the driver splits into cells, at most; all vectors are indexed.
 SAMPLE = 50_000
-#: Sampled or indexed vectors of a list that are aimed at; lists hold more only when the sample limits their number.
+#: Vectors of a list that are aimed at, and sampled ones from which its centre is found.
 LIST_SIZE, MIN_SAMPLED = 100, 8
+#: There are at most so many lists for each unit of the square root of the number of vectors: a billion vectors have
+#: 65,536 centres, or 34 MB of 64 components.
+LISTS_PER_ROOT = 4
 #: Lists that a vector joins at most, and how much further than the nearest centre they may be.
 COPIES, COPY_RATIO = 4, 1.15
-#: Queries that are answered exactly to set the number of visited lists, and the share of their answers to be found.
+#: Queries that are answered exactly to set which lists are visited, and the share of their answers to be found.
 PROBES, RECALL = 500, 0.95
 #: Rows of a list, and queries, that meet in one task at once.
 BLOCK = 4096
@@ -70,9 +75,9 @@ class CentreGraph:
         """The ``found`` nearest centres of each vector, nearest first, and their squared distances."""
         n, width = len(vectors), max(found, 16)
         rows = np.arange(n)[:, None]
-        if found >= len(self.centres):
+        if found * 4 >= len(self.centres):
             distances = (vectors**2).sum(1)[:, None] + self.norms - 2 * vectors @ self.centres.T
-            order = np.argsort(distances, 1, kind="stable")
+            order = np.argsort(distances, 1, kind="stable")[:, :found]
             return order, distances[rows, order]
         own = (vectors**2).sum(1)[:, None]
 
@@ -106,15 +111,20 @@ class CentreGraph:
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Rows of a list column of equal lengths."""
+    """Rows of a list column of equal lengths, in double precision."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1) if len(column) else np.zeros((0, 1))
+    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1) if len(column) else np.zeros((0, 1))
+
+
+def _components(vectors: DataFrame, column: str) -> Column:
+    """The vectors with one kind of zero. Single precision stays as it is, which halves what is stored and shuffled."""
+    kind = "float" if vectors.schema[column].dataType.elementType == FloatType() else "double"
+    return F.transform(column, lambda x: x.cast(kind) + F.lit(0.0).cast(kind))
 
 
 def _entries(vectors: DataFrame, id_col: str, vector_col: str, keep: int) -> DataFrame:
     """One row per distinct usable vector: ``node`` (its smallest id), ``vector`` and its ``keep`` smallest ids."""
-    value = F.transform(vector_col, lambda x: x.cast("double") + F.lit(0.0))
-    rows = vectors.select(F.col(id_col).alias("id"), value.alias("vector")).where("id is not null and size(vector) > 0")
+    rows = vectors.select(F.col(id_col).alias("id"), _components(vectors, vector_col).alias("vector")).where("id is not null and size(vector) > 0")
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     first = Window.partitionBy("vector").orderBy("id")
     rows = rows.where(usable).withColumn("place", F.dense_rank().over(first)).where(F.col("place") <= keep)
@@ -143,20 +153,64 @@ def _exact(entries: DataFrame, probes: pa.Table, k: int) -> DataFrame:
     return found.withColumn("place", place).where(F.col("place") <= k).select("asked", "node")
 
 
-def _visits(graph: CentreGraph, x: np.ndarray, nodes: np.ndarray, answers: pa.Table) -> int:
-    """How many lists the probes have to visit to meet the share ``RECALL`` of their answers (asked, node, list)."""
+def _selection(graph: CentreGraph, x: np.ndarray, nodes: np.ndarray, answers: pa.Table) -> tuple[int, float]:
+    """Which lists meet the share ``RECALL`` of the probes' answers (asked, node, list).
+
+    Returns how many of the nearest lists to look at, and how much further than the nearest centre theirs may be. The
+    number is set to miss a quarter of what may be missed, and the ratio then drops lists until the rest is missed.
+    """
     order = np.argsort(nodes)
     row = order[np.searchsorted(nodes, answers["asked"].to_numpy(), sorter=order)]
     pairs, pair = np.unique(np.column_stack([row, answers["node"].to_numpy()]), axis=0, return_inverse=True)
-    visits = 1
-    while visits < len(graph.centres):
-        visited = np.zeros((len(x), len(graph.centres)), bool)
-        np.put_along_axis(visited, graph.search(x, visits)[0], True, 1)
-        met = np.unique(pair[visited[row, answers["list"].to_numpy()]])
-        if len(met) >= RECALL * len(pairs):
-            return visits
-        visits += 1 + visits // 8
-    return len(graph.centres)
+    most = 1
+    while len(pairs):
+        lists, distances = graph.search(x, most)
+        further = np.full((len(x), len(graph.centres)), np.inf, np.float32)
+        np.put_along_axis(further, lists, _further(distances), 1)
+        needed = np.full(len(pairs), np.inf)
+        np.minimum.at(needed, pair, further[row, answers["list"].to_numpy()])
+        if most == len(graph.centres) or np.isfinite(needed).mean() >= (3 + RECALL) / 4:
+            return most, float(np.sort(needed)[int(np.ceil(RECALL * len(pairs))) - 1]) + 1e-6
+        most = min(len(graph.centres), most + 1 + most // 8)
+    return 1, 1.0
+
+
+def _further(distances: np.ndarray) -> np.ndarray:
+    """Distances as multiples of each row's first, from squared ones."""
+    distances = np.maximum(distances, 1e-12)
+    return np.sqrt(distances / distances[:, :1])
+
+
+def _centres(entries: DataFrame, n: int, levelled: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Centres of the lists for ``n`` vectors.
+
+    The driver splits a sample of bounded size. Where that is too small for all lists, each of its cells is split further
+    in a task of its own, which gets that cell's part of a larger sample.
+    """
+    depth = max(0, int(np.log2(max(1, min(n / LIST_SIZE, LISTS_PER_ROOT * n**0.5)))))
+    points = levelled(_matrix(entries.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector").toArrow()["vector"]))
+    first = min(depth, int(np.log2(max(1, len(points) / MIN_SAMPLED))))
+    centres = balanced_centres(points, first)
+    if first == depth:
+        return centres
+    graph = entries.sparkSession.sparkContext.broadcast(CentreGraph(centres))
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 512):
+                part = batch.slice(start, 512)
+                nearest, _ = graph.value.search(levelled(_matrix(part.column(0))), 1)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(nearest[:, 0].astype(np.int32))], ["vector", "cell"])
+
+    def split(cell: pa.Table) -> pa.Table:
+        x = levelled(_matrix(cell["vector"]))
+        return pa.table({"centre": list(balanced_centres(x, min(depth - first, int(np.log2(len(x))))))})
+
+    parts = int(max(1, n // (MIN_SAMPLED << depth)))
+    sample = entries.where(F.pmod(F.xxhash64("node"), F.lit(parts)) == 0).select("vector")
+    kind = entries.schema["vector"].dataType.simpleString()
+    found = sample.mapInArrow(cells, f"vector {kind}, cell int").groupBy("cell").applyInArrow(split, "centre array<double>")
+    return _matrix(found.toArrow()["centre"])
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -164,62 +218,54 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "ve
 
     ``is_query`` is a condition on the id column. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
     inner product in double precision; ties go to the smaller id. A query's own row is no answer. Vectors that are null,
-    empty, zero, or hold nulls or infinite components take no part; all others must have one length. Repeated rows of an
-    id count once.
+    empty, zero, or hold nulls or infinite components take no part, nor do those of another length than most. Repeated
+    rows of an id count once.
     """
     entries = checkpoint(_entries(vectors, id_col, vector_col, k + 1))
-    norm = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
-    size = entries.agg(F.count("*").alias("n"), F.max(norm).alias("longest")).first()
+    norm = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
+    lengths = entries.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n"), F.max(norm).alias("longest"))
+    size = lengths.orderBy(F.desc("n"), "length").first()
     schema = "query_id long, rank int, vec_id long, score double"
-    if not size.n:
+    if size is None:
         return vectors.sparkSession.createDataFrame([], schema)
-    sample = entries.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector").toArrow()
+    entries = entries.where(F.size("vector") == size.length)
     longest = size.longest
 
     def levelled(x: np.ndarray) -> np.ndarray:
         return np.column_stack([x, np.sqrt(np.maximum(longest - (x**2).sum(1), 0))])
 
-    points = levelled(_matrix(sample["vector"]))
-    # A query compares itself with the centres and with the vectors of its lists; about as many lists as a list has rows
-    # keep both small.
-    depth = max(0, int(np.log2(max(1, min(size.n / LIST_SIZE, size.n**0.5, len(points) / MIN_SAMPLED)))))
-    centres = balanced_centres(points, depth)
-    graph = vectors.sparkSession.sparkContext.broadcast(CentreGraph(centres))
+    graph = vectors.sparkSession.sparkContext.broadcast(CentreGraph(_centres(entries, size.n, levelled)))
 
     def lengthened(x: np.ndarray) -> np.ndarray:
         """A query has no length to level: its nearest centres are those of the largest inner product."""
         return np.column_stack([x * (longest / (x**2).sum(1, keepdims=True)) ** 0.5, np.zeros(len(x))])
 
-    def listed(visits: int = 0):
-        """Adds the lists that a query visits or, without ``visits``, those that a vector joins."""
+    def listed(place: Callable[[np.ndarray], np.ndarray], most: int, ratio: float):
+        """Adds each vector's nearest lists, at most ``most`` and none ``ratio`` times further than the first."""
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, len(batch), 512):
                     part = batch.slice(start, 512)
-                    x = _matrix(part.column(1))
-                    lists, distances = graph.value.search(lengthened(x) if visits else levelled(x), min(visits or COPIES * 2, len(graph.value.centres)))
-                    near = np.isfinite(distances)
-                    if not visits:
-                        near &= distances <= COPY_RATIO**2 * np.maximum(distances[:, :1], 1e-12)
-                        near &= np.cumsum(near, 1) <= COPIES
+                    lists, distances = graph.value.search(place(_matrix(part.column(1))), min(most, len(graph.value.centres)))
+                    near = _further(distances) <= ratio
                     bounds = pa.array(np.concatenate([[0], np.cumsum(near.sum(1))]), pa.int32())
                     yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(bounds, pa.array(lists[near].astype(np.int32)))], ["node", "vector", "lists"])
 
         return assign
 
-    ddl = "node long, vector array<double>, lists array<int>"
-    members = checkpoint(entries.select("node", "vector").mapInArrow(listed(), ddl).select("node", "vector", F.explode("lists").alias("list")))
-    asked = vectors.where(is_query).select(F.col(id_col).alias("query_id"), F.transform(vector_col, lambda x: x.cast("double") + F.lit(0.0)).alias("vector")).distinct()
+    ddl = f"node long, vector {entries.schema['vector'].dataType.simpleString()}, lists array<int>"
+    members = checkpoint(entries.select("node", "vector").mapInArrow(listed(levelled, COPIES, COPY_RATIO), ddl).select("node", "vector", F.explode("lists").alias("list")))
+    asked = vectors.where(is_query).select(F.col(id_col).alias("query_id"), _components(vectors, vector_col).alias("vector")).distinct()
     asked = checkpoint(asked.join(entries.select("vector", "node"), "vector").select("query_id", "node"))
     asking = entries.join(asked.select("node").distinct(), "node", "left_semi").select("node", "vector")
 
     probes = asking.orderBy(F.xxhash64("node")).limit(PROBES).toArrow()
-    visits = 1
+    most, ratio = 1, 1.0
     if len(probes):
         answers = _exact(entries, probes, k).join(members.select("node", "list"), "node").toArrow()
-        visits = _visits(graph.value, lengthened(_matrix(probes["vector"])), probes["node"].to_numpy(), answers)
-    asking = checkpoint(asking.mapInArrow(listed(visits), ddl).select("node", "vector", F.explode("lists").alias("list")))
+        most, ratio = _selection(graph.value, lengthened(_matrix(probes["vector"])), probes["node"].to_numpy(), answers)
+    asking = checkpoint(asking.mapInArrow(listed(lengthened, most, ratio), ddl).select("node", "vector", F.explode("lists").alias("list")))
 
     # Both sides of a list are dealt out in blocks; each block of one side meets each of the other.
     blocks = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))

@@ -60,7 +60,7 @@ def test_nearest_vectors(spark):
     x = (centres[rng.integers(20, size=3000)] + 0.4 * rng.normal(size=(3000, 16))) * rng.uniform(0.8, 1.2, (3000, 1))
     x[::5] = x[0]
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
-    rows += [(3000, None), (3001, [0.0] * 16), (3002, [None] * 16), (3003, [float("nan")] * 16), (3004, []), rows[7]]
+    rows += [(3000, None), (3001, [0.0] * 16), (3002, [None] * 16), (3003, [float("nan")] * 16), (3004, []), (3005, [9.0]), rows[7]]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = defaultdict(list)
     for r in vector_search.nearest(vectors, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
@@ -91,6 +91,31 @@ def test_nearest_vectors_spread_over_many_lists(spark):
     assert hits / (20 * len(found)) >= 0.9
 
 
+def test_visited_lists_follow_the_distance_ratio(spark, monkeypatch):
+    # Tight clusters: the lists near a query hold its neighbours. The small sample leaves part of the splitting to tasks.
+    monkeypatch.setattr(vector_search, "SAMPLE", 500)
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(100, 32))[rng.integers(100, size=20_000)] + 0.3 * rng.normal(size=(20_000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(pa.table({"node": np.arange(len(x)), "vector": list(x)}))
+    centres = vector_search._centres(vectors, len(x), lambda part: part)
+    assert 64 < len(centres) <= 128 and np.isfinite(centres).all()
+    graph = vector_search.CentreGraph(centres)
+    lists = graph.search(x, 1)[0][:, 0]
+    probes = np.arange(0, len(x), 100)
+    scores = x[probes] @ x.T
+    scores[np.arange(len(probes)), probes] = -np.inf
+    top = np.argpartition(-scores, 20, 1)[:, :20]
+    answers = pa.table({"asked": np.repeat(probes, 20), "node": top.ravel(), "list": lists[top.ravel()]})
+    most, ratio = vector_search._selection(graph, x[probes], probes, answers)
+    found, distances = graph.search(x[probes], most)
+    visited = vector_search._further(distances) <= ratio
+    met = [np.isin(lists[t], f[v]).sum() for t, f, v in zip(top, found, visited)]
+    assert sum(met) >= vector_search.RECALL * top.size
+    compared = sum(np.isin(lists, f[v]).sum() for f, v in zip(found, visited))
+    assert compared < 0.2 * len(x) * len(probes)
+
+
 def test_repeated_rows_take_no_places_of_equal_vectors(spark):
     rows = [(i, [1.0, 0.0]) for i in range(40)] * 2 + [(i, [0.5, 0.5]) for i in range(40, 80)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
