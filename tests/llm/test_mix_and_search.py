@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -53,6 +54,39 @@ def test_license_spans(spark):
     assert texts.count() == len(rows)
 
 
+def test_changed_notices_keep_their_label(spark):
+    header = re.findall("[A-Za-z0-9]+", next(text for name, _, text in NOTICES if name == "apache-2.0-header"))
+    changed = ["other" if i % 12 == 6 else word for i, word in enumerate(header)]
+    cases = {
+        "Licensed under the CC BY 4.0": {"cc-by"}, "licensed under CC BY-NC 4.0 .": {"cc-by-nc"}, "Licensed under CC BY 4.0": {"cc-by"},
+        " ".join(changed): {"apache"}, "under the the under by 4 licensed": set(), " ".join(header[:30]): {"apache"}, "": set(),
+        "released under the city license": set(), "this work is under the law, version 3 of it": set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    texts, spans = license_scan.scan(docs, NOTICES)
+    found = defaultdict(set)
+    for r in spans.join(texts, "row").collect():
+        assert 0 < r.coverage <= 1 and r.first_word <= r.last_word < r.n_words
+        found[r.doc_id].add(r.label)
+    assert [found[i] for i in range(len(cases))] == list(cases.values())
+
+
+def test_license_phrases_of_a_table_equal_a_plain_search(spark, tmp_path):
+    texts = ["The MIT license. mit LICENSE", None, "", "apache license general public license apache", "mit\u00a0license mit-license", "general public", "mit license " * 500]
+    rows = [(i, text) for i, text in enumerate(texts)] + [(0, texts[0]), (None, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = []
+    for doc_id, text in rows:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        at = [(i, label) for phrase, label in PHRASES.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in at]
+        expected.append((doc_id, len(words), len(at), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in at}))))
+    found = license_scan.document_licenses(spark, str(tmp_path)).select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+    assert all(x.count() == 0 for x in license_scan.scan(docs.limit(0), NOTICES))
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(20, 16))
