@@ -29,9 +29,6 @@ from gameform.session import checkpoint
 SAMPLE = 50_000
 #: Vectors of a list that are aimed at, and sampled ones from which its centre is found.
 LIST_SIZE, MIN_SAMPLED = 100, 8
-#: There are at most so many lists for each unit of the square root of the number of vectors: a billion vectors have
-#: 65,536 centres, or 34 MB of 64 components.
-LISTS_PER_ROOT = 4
 #: Lists that a vector joins at most, and how much further than the nearest centre they may be.
 COPIES, COPY_RATIO = 4, 1.15
 #: Queries that are answered exactly to set which lists are visited, and the share of their answers to be found.
@@ -184,10 +181,13 @@ def _further(distances: np.ndarray) -> np.ndarray:
 def _centres(entries: DataFrame, n: int, levelled: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Centres of the lists for ``n`` vectors.
 
+    There are at most as many as the square root of ``n``: a billion vectors have 16,384, or 9 MB of 64 components. Every
+    visited list hands on its best vectors, so more lists would mean more rows to merge for each query.
+
     The driver splits a sample of bounded size. Where that is too small for all lists, each of its cells is split further
     in a task of its own, which gets that cell's part of a larger sample.
     """
-    depth = max(0, int(np.log2(max(1, min(n / LIST_SIZE, LISTS_PER_ROOT * n**0.5)))))
+    depth = max(0, int(np.log2(max(1, min(n / LIST_SIZE, n**0.5)))))
     points = levelled(_matrix(entries.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector").toArrow()["vector"]))
     first = min(depth, int(np.log2(max(1, len(points) / MIN_SAMPLED))))
     centres = balanced_centres(points, first)
