@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gameform.operators import outlook
 from gameform.operators.backtest import walk_forward
 from gameform.operators.form import latest_results
 from gameform.operators.matchups import attach_opponent
@@ -13,7 +14,7 @@ from gameform.operators.separation import indicator_strength as separation
 from gameform.plans.features import load_features, load_stages, with_feature_stages
 from gameform.schemas import MODEL_REQUIRED
 from gameform.session import checkpoint, join_path, run_dir
-from gameform.sources.raw import read_feature_sets
+from gameform.sources.raw import read_feature_sets, read_teams
 from gameform.sources.sinks import parquet_sink
 
 #: Feature set of the forecasts; its one feature is known before a game from results alone.
@@ -49,6 +50,15 @@ def upcoming_game_forecast(spark: SparkSession, source_dir: str, out_dir: str |
     return spark.read.parquet(path)
 
 
+def season_outlook(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast the games left, then write each team's expected wins and chance to finish first in its conference."""
+    out_dir = out_dir or run_dir(spark, "outlook")
+    upcoming = upcoming_game_forecast(spark, source_dir, out_dir)
+    path = join_path(out_dir, "season_outlook")
+    parquet_sink(outlook.season_outlook(load_stages(spark, source_dir).team_games_base, upcoming, read_teams(spark, source_dir)), path)
+    return spark.read.parquet(path)
+
+
 def walk_forward_evaluation(spark: SparkSession, source_dir: str, season: int = TEST_SEASON) -> DataFrame:
     """Accuracy and log-loss of every feature set per week of ``season``, refitted before each week on earlier games only."""
     sets = feature_sets_from(read_feature_sets(spark, source_dir))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gameform.operators import drives, form
+from gameform.operators import drives, form, ratings
 from gameform.plans.features import FeatureStages, with_feature_stages
+from gameform.session import stored_result
 from gameform.sources.raw import read_play_drives, read_plays, read_schedules
 
 
@@ -28,6 +29,11 @@ def drive_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
     return drives.drive_efficiency(read_plays(spark, source_dir, yards_gained="int", touchdown="double"), read_play_drives(spark, source_dir))
 
 
+def adjusted_epa_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offence and defence of each team per season, rated from all plays and corrected for the sides it faced."""
+    return stored_result(spark, lambda: ratings.adjusted_epa_ratings(read_plays(spark, source_dir, defteam="string")))
+
+
 OPPONENT_ADJUSTED_FORM_SQL = with_feature_stages(
     """, credits AS (
         SELECT r.game_id, r.gameday, r.team, r.opponent, o.rolling_win_pct_3 - CASE r.win WHEN 1 THEN 0 WHEN 0 THEN 1 END AS credit

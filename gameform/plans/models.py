@@ -108,7 +108,7 @@ class ModelRun:
         return df.orderBy(F.col("coefficient").desc(), F.col("position").asc()).select("feature", "coefficient")
 
 
-def _model_inputs(spark: SparkSession, source_dir: str) -> tuple[list[FeatureSet], list[str], DataFrame]:
+def model_inputs(spark: SparkSession, source_dir: str) -> tuple[list[FeatureSet], list[str], DataFrame]:
     """Feature sets, their distinct inputs, and the model rows materialised once."""
     sets = feature_sets_from(read_feature_sets(spark, source_dir))
     used = list(dict.fromkeys(f for fs in sets for f in fs.features))
@@ -119,7 +119,7 @@ def _model_inputs(spark: SparkSession, source_dir: str) -> tuple[list[FeatureSet
 
 def fit_models(spark: SparkSession, source_dir: str) -> ModelRun:
     """Build the model rows, fit preprocessing and every feature set's model."""
-    sets, used, rows = _model_inputs(spark, source_dir)
+    sets, used, rows = model_inputs(spark, source_dir)
     train = training_rows(rows)
     test = test_rows(rows)
     prep = fit_preprocessing(train, used)
@@ -132,7 +132,7 @@ def fit_models(spark: SparkSession, source_dir: str) -> ModelRun:
 
 def training_medians(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training-season median of every feature of every feature set."""
-    sets, used, rows = _model_inputs(spark, source_dir)
+    sets, used, rows = model_inputs(spark, source_dir)
     prep = fit_preprocessing(training_rows(rows), used)
     rows = [(fs.name, f, prep.medians[f]) for fs in sets for f in fs.features]
     return spark.createDataFrame(rows, "model_name string, feature string, median double")
@@ -140,7 +140,7 @@ def training_medians(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scaling_parameters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training-season centre and scale of every model input after median filling."""
-    sets, used, rows = _model_inputs(spark, source_dir)
+    sets, used, rows = model_inputs(spark, source_dir)
     prep = fit_preprocessing(training_rows(rows), used)
     rows = [(fs.name, f, prep.means[f], prep.scales[f]) for fs in sets for f in fs.features]
     return spark.createDataFrame(rows, "model_name string, feature string, mean double, scale double")
