@@ -2,7 +2,7 @@
 
 Most texts are told apart by cheap properties: first their length, then a hash of their beginning. Only texts that
 still share both with another one are read in full and hashed whole. All counting is done on narrow rows with partial
-aggregation, so a text with any number of copies is no larger group than its count.
+aggregation, so a text with any number of copies is no larger group than its count. No text is ever shuffled.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gameform.llm.tables import read_table
+from gameform.llm.tables import possible, read_table
 from gameform.session import checkpoint
 
 PREFIX_CHARS = 64
@@ -26,26 +26,27 @@ def copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     only where all ids of its group are null.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    rough = docs.withColumns({"n_bytes": F.octet_length("text"), "start_hash": F.xxhash64(F.substring("text", 1, PREFIX_CHARS))})
-    narrow = checkpoint(rough.drop("text"))
+    docs = docs.withColumns({"n_bytes": F.octet_length("text"), "start_hash": F.xxhash64(F.substring("text", 1, PREFIX_CHARS))})
+    narrow = checkpoint(docs.select(_ROUGH))
 
     lengths = narrow.groupBy("n_bytes").count().where("count > 1").select("n_bytes")
     starts = narrow.join(lengths, "n_bytes", "left_semi").groupBy(_ROUGH).count().where("count > 1")
-    shared = checkpoint(starts.select(_ROUGH))
-
-    survivors = rough.join(shared, _ROUGH, "left_semi").select("doc_id", *_ROUGH, F.sha2("text", 256).alias("full_hash"))
-    survivors = checkpoint(survivors)
-    groups = checkpoint(survivors.groupBy("full_hash").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
-    settled = narrow.join(shared, _ROUGH, "left_anti").select(
-        "doc_id", *_ROUGH, F.lit(None).cast("string").alias("full_hash"), F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
-    )
-    compared = survivors.join(groups, "full_hash").select(settled.columns)
+    both = F.struct(*_ROUGH).alias("rough")
+    # A text that is marked by chance is hashed as well and then found to be alone.
+    marked = possible(docs.withColumn("rough", both), "rough", checkpoint(starts.select(both)))
+    rows = checkpoint(marked.select("doc_id", *_ROUGH, F.when(F.col("marked"), F.sha2("text", 256)).alias("full_hash")))
+
+    hashed = rows.where("full_hash is not null")
+    groups = hashed.groupBy("full_hash").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    settled = rows.where("full_hash is null").withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
+    compared = hashed.join(checkpoint(groups), "full_hash").select(settled.columns)
     return settled.union(compared).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 
 def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with the copy that stays, its group's size and its text's SHA-256."""
-    docs = read_table(spark, source_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    found = copies(docs).select("doc_id", "keep_id", "group_size", "kept")
-    return found.join(digests, "doc_id").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    # The digest travels as part of the id. Equal texts have equal ones, so the document's own id still decides.
+    row = F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    found = copies(docs.select(row.alias("row"), "text"), id_col="row")
+    return found.select("doc_id.doc_id", F.col("keep_id.doc_id").alias("keep_id"), "group_size", "kept", "doc_id.text_sha256")

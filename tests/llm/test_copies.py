@@ -30,6 +30,17 @@ def test_texts_alike_in_length_and_beginning_are_told_apart(spark):
     assert found[1].full_hash == hashlib.sha256((start + "a").encode()).hexdigest()
 
 
+def test_every_row_keeps_its_digest(documents, odd_documents, spark, tmp_path):
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    digest = {text: hashlib.sha256((text or "").encode()).hexdigest() for text in {row[1] for row in odd_documents}}
+    ids = defaultdict(list)
+    for row in odd_documents:
+        ids[digest[row[1]]].append(row[0])
+    keep = {d: max((i for i in members if i is not None), default=None) for d, members in ids.items()}
+    expected = Counter((row[0], keep[d], len(ids[d]), row[0] == keep[d], d) for row in odd_documents for d in [digest[row[1]]])
+    assert Counter(tuple(r) for r in exact_dedup.exact_copies(spark, str(tmp_path)).collect()) == expected
+
+
 def _groups_by_brute_force(rows, size, percent):
     sets = []
     for row in rows:
