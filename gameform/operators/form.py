@@ -17,6 +17,10 @@ from gameform.operators.history import day_bucket, rolling_features
 from gameform.operators.matchups import attach_opponent
 from gameform.session import checkpoint
 
+DAY_MICROS = 86_400_000_000
+# An interval of times that holds ``at``.
+HOLDS = "at >= start and (end is null or at <= end)"
+
 
 def opponent_adjusted_form(rolling: DataFrame, size: int = 3) -> DataFrame:
     """Per row of team_games_with_rolling: mean credit of the ``size`` previous games, the opponent's, and the difference.
@@ -72,8 +76,10 @@ def form_known_at_kickoff(schedules: DataFrame, size: int = 3, first_days: int =
 
     A record is the newest one of its game from its loading to that of the next one. So each record makes its result known
     for an interval of kick-off times, and the known games at a time are the intervals begun less those ended. The latest
-    ones are then looked up among the days just before the game, further back only for rows that still lack some. No task
-    holds a team's whole series.
+    ones are looked up on the team's last ``first_days`` days with games, further back only for times that still lack some.
+    Games of a team that start together share one look-up. No task holds a team's whole series.
+
+    Compressed tables look small for their rows, so the joins ask for a merge: none is sent whole through the driver.
     """
     columns = ["game_id", "loaded_at", "gameday", "gametime", "home_team", "away_team", "home_score", "away_score"]
     records = schedules.select(*columns).distinct()
@@ -82,37 +88,56 @@ def form_known_at_kickoff(schedules: DataFrame, size: int = 3, first_days: int =
     side = lambda team, own, other: F.struct(F.col(team).alias("team"), win_label(own, other).alias("win"))
     sides = F.inline(F.array(side("home_team", "home_score", "away_score"), side("away_team", "away_score", "home_score")))
 
-    rows = records.where("until is null").select("game_id", _kickoff("gameday", "gametime").alias("kickoff"), strict_date("gameday").alias("day"), sides)
+    micros = lambda c: F.unix_micros(c)
+    rows = records.where("until is null").select("game_id", micros(_kickoff("gameday", "gametime")).alias("at"), sides)
     rows = checkpoint(rows.drop("win"))
     known = records.select("game_id", strict_date("gameday").alias("day"), "loaded_at", "until", sides).where("day is not null and win is not null")
     # A record counts from the day after its game, and only for kick-offs later than its loading, up to that of the next.
-    micros = lambda c: F.unix_micros(c)
-    start = F.greatest(micros(F.col("loaded_at")) + 1, F.unix_date(F.date_add("day", 1)) * F.lit(86_400_000_000))
+    start = F.greatest(micros(F.col("loaded_at")) + 1, F.unix_date(F.date_add("day", 1)) * F.lit(DAY_MICROS))
     known = checkpoint(known.select("game_id", "team", "win", "day", start.alias("start"), micros(F.col("until")).alias("end")).where("end is null or start <= end"))
 
-    asked = rows.where("kickoff is not null").select("game_id", "team", "day", micros(F.col("kickoff")).alias("at"))
-    counted = _begun_less_ended(asked, known)
-    own = asked.join(known.select("game_id", "team", "start", "end"), ["game_id", "team"]).where("at >= start and (end is null or at <= end)")
-    counted = counted.join(own.groupBy("game_id", "team").agg(F.count("*").alias("own")), ["game_id", "team"], "left")
-    counted = checkpoint(counted.withColumn("known_games", F.col("open") - F.coalesce("own", F.lit(0))).drop("open", "own"))
+    times = _begun_less_ended(rows.where("at is not null").select("team", "at").distinct(), known)
+    # One more than needed, as the game itself may be among them under an earlier day.
+    times = _latest_open(times, known, size + 1, first_days)
+    own = rows.join(known.select("game_id", "team", "start", "end").hint("merge"), ["game_id", "team"]).where(HOLDS)
+    own = own.groupBy("game_id", "team").agg(F.count("*").alias("own"))
+    out = rows.join(times.hint("merge"), ["team", "at"], "left").join(own.hint("merge"), ["game_id", "team"], "left")
+    out = out.withColumn("known_games", F.col("open") - F.coalesce("own", F.lit(0)))
+    others = F.slice(F.filter("found", lambda x: x["game_id"] != F.col("game_id")), 1, size)
+    form = F.aggregate(others, F.lit(0.0), lambda a, x: a + x["win"]) / size
+    return out.select("game_id", "team", "known_games", F.when(F.col("known_games") >= size, form).alias("known_win_pct_3"))
+
+
+def _latest_open(times: DataFrame, known: DataFrame, size: int, first_days: int) -> DataFrame:
+    """Add ``found`` to ``times`` (team, at, open): of the intervals of ``known`` that hold the time, the latest ``size`` games, latest first.
+
+    ``place`` counts the team's days with games before a day, so that a look back skips the days without any.
+    """
+    games = known.select("team", F.unix_date("day").cast("bigint").alias("_day"), F.struct("day", "game_id", "win").alias("game"), "start", "end")
+    times = times.withColumn("_day", F.floor(F.col("at") / DAY_MICROS))
+    days = games.select("team", "_day", F.lit(1).alias("played")).union(times.select("team", "_day", F.lit(0)))
+    days = days.groupBy("team", "_day").agg(F.max("played").alias("played"))
+    before = Window.partitionBy("team").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = checkpoint(days.select("team", "_day", F.coalesce(F.sum("played").over(before), F.lit(0)).alias("place")))
+    games = checkpoint(games.join(days.hint("merge"), ["team", "_day"]).drop("_day"))
+    none = F.array().cast("array<struct<day:date,game_id:string,win:int>>")
+    looked = checkpoint(times.join(days.hint("merge"), ["team", "_day"]).drop("_day").withColumn("found", none))
 
-    open_rows = counted.where(F.col("known_games") >= size).withColumn("found", F.array().cast("array<struct<day:date,game_id:string,win:int>>"))
     done, near, far = [], 1, 1 + first_days
-    past = known.select("team", "day", F.struct("day", "game_id", "win").alias("game"), "start", "end")
-    while not open_rows.isEmpty():
-        back = open_rows.select("game_id", "team", "at", F.explode(F.sequence(F.date_sub("day", far - 1), F.date_sub("day", near))).alias("day"))
-        met = back.join(past, ["team", "day"]).where("at >= start and (end is null or at <= end) and game.game_id != game_id")
-        # A day's games are few; of the days, the latest known games are kept.
-        met = met.groupBy("game_id", "team").agg(F.slice(F.sort_array(F.collect_list("game"), asc=False), 1, size).alias("more"))
-        both = F.slice(F.concat("found", F.coalesce("more", F.array().cast("array<struct<day:date,game_id:string,win:int>>"))), 1, size)
-        looked = checkpoint(open_rows.join(met, ["game_id", "team"], "left").withColumn("found", both).drop("more"))
-        done.append(looked.where(F.size("found") == size))
-        open_rows = looked.where(F.size("found") < size)
+    latest = Window.partitionBy("team", "at").orderBy(F.desc("game.day"), F.desc("game.game_id"))
+    while True:
+        lacks = (F.size("found") < F.least("open", F.lit(size))) & (F.col("place") >= near)
+        done.append(looked.where(~lacks))
+        rest = looked.where(lacks)
+        if rest.isEmpty():
+            return reduce(DataFrame.unionByName, done).select("team", "at", "open", "found")
+        places = F.sequence(F.greatest(F.col("place") - (far - 1), F.lit(0)), F.col("place") - near)
+        met = rest.select("team", "at", F.explode(places).alias("place")).join(games.hint("merge"), ["team", "place"]).where(HOLDS)
+        met = met.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") <= size)
+        met = met.groupBy("team", "at").agg(F.sort_array(F.collect_list("game"), asc=False).alias("more"))
+        both = F.slice(F.concat("found", F.coalesce("more", none)), 1, size)
+        looked = checkpoint(rest.join(met.hint("merge"), ["team", "at"], "left").withColumn("found", both).drop("more"))
         near, far = far, 3 * far
-    form = F.aggregate("found", F.lit(0.0), lambda a, x: a + x["win"]) / size
-    shares = reduce(DataFrame.unionByName, done).select("game_id", "team", form.alias("known_win_pct_3")) if done else None
-    out = rows.select("game_id", "team").join(counted.select("game_id", "team", "known_games"), ["game_id", "team"], "left")
-    return out.join(shares, ["game_id", "team"], "left") if done else out.withColumn("known_win_pct_3", F.lit(None).cast("double"))
 
 
 def _begun_less_ended(asked: DataFrame, known: DataFrame) -> DataFrame:
@@ -121,17 +146,16 @@ def _begun_less_ended(asked: DataFrame, known: DataFrame) -> DataFrame:
     Begins and ends are summed per day. A running sum over days gives the intervals open at midnight, and only the
     changes of the same day are ordered by time.
     """
-    day = F.floor(F.col("at") / 86_400_000_000)
     changes = known.select("team", F.col("start").alias("at"), F.lit(1).alias("change"))
     changes = changes.union(known.where("end is not null").select("team", F.col("end") + 1, F.lit(-1)))
     none = F.lit(0)
-    events = changes.groupBy("team", "at").agg(F.sum("change").alias("change")).withColumns({"asked": none, "game_id": F.lit(None).cast("string"), "day": F.lit(None).cast("date")})
-    both = events.unionByName(asked.withColumns({"asked": F.lit(1), "change": none})).withColumn("_day", day)
-    both = checkpoint(both)
+    events = changes.groupBy("team", "at").agg(F.sum("change").alias("change")).withColumn("asked", none)
+    both = events.unionByName(asked.withColumns({"asked": F.lit(1), "change": none}))
+    both = checkpoint(both.withColumn("_day", F.floor(F.col("at") / DAY_MICROS)))
     days = both.groupBy("team", "_day").agg(F.sum("change").alias("change"))
     before = Window.partitionBy("team").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select("team", "_day", F.coalesce(F.sum("change").over(before), none).alias("_carried"))
     # Changes at the time asked about come first.
     today = Window.partitionBy("team", "_day").orderBy("at", "asked").rowsBetween(Window.unboundedPreceding, 0)
-    out = both.withColumn("_today", F.sum("change").over(today)).where("asked = 1").join(days, ["team", "_day"])
-    return out.select("game_id", "team", "day", "at", (F.col("_carried") + F.col("_today")).alias("open"))
+    out = both.withColumn("_today", F.sum("change").over(today)).where("asked = 1").join(days.hint("merge"), ["team", "_day"])
+    return out.select("team", "at", (F.col("_carried") + F.col("_today")).alias("open"))

@@ -91,7 +91,8 @@ def previous_values(
         .select(by, "_bucket", *[f"_{m}__carry{j}" for m in measures for j in range(1, depth + 1)])
     )
 
-    joined = rows.join(carry, [by, "_bucket"], "left")
+    # A merge: compressed, the carry table looks small to Spark, which would then send all of it through the driver.
+    joined = rows.join(carry.hint("merge"), [by, "_bucket"], "left")
     pos = F.col("_pos")
     values = {}
     for m in measures:

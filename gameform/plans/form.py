@@ -21,7 +21,7 @@ def form_known_at_kickoff(spark: SparkSession, source_dir: str) -> DataFrame:
     schedules = read_schedules(spark, source_dir, gametime="string").where(F.col("game_type") == "REG")
     known = form.form_known_at_kickoff(schedules)
     final = FeatureStages(schedules, None).team_games_with_rolling.select("game_id", "team", F.col("rolling_win_pct_3").alias("final_win_pct_3"))
-    return final.join(known, ["game_id", "team"], "left").select("game_id", "team", F.col("known_games").cast("bigint").alias("known_games"), "known_win_pct_3", "final_win_pct_3")
+    return final.join(known.hint("merge"), ["game_id", "team"], "left").select("game_id", "team", F.col("known_games").cast("bigint").alias("known_games"), "known_win_pct_3", "final_win_pct_3")
 
 
 def drive_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
