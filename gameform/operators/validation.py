@@ -8,6 +8,7 @@ lands whole in one task.
 from __future__ import annotations
 
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from gameform.functions import strict_date
 from gameform.functions.scalars import ISO_DATE_SHAPE
 
+# Keeps a task that holds each play with its values to some 200 MB of memory.
+PLAYS_PER_PART = 250_000
+
 
 def primary_key_check(df: DataFrame, existing: DataFrame | None = None, keys=("game_id",)) -> DataFrame:
     """Key values that are null or carried by two or more rows (of ``df`` plus ``existing``).
@@ -80,6 +84,13 @@ def gameday_kinds(schedules: DataFrame, column: str = "gameday") -> DataFrame:
     return schedules.groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _by_game(plays: DataFrame) -> DataFrame:
+    """``plays`` partitioned by game, in more parts the more plays there are, so that the memory of a task stays the same."""
+    # With fewer parts than the session's shuffles have, a join would shuffle the plays again.
+    least = int(plays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return plays.repartition(max(least, ceil(plays.count() / PLAYS_PER_PART)), "game_id")
+
+
 def play_reasons(plays: DataFrame, schedules: DataFrame) -> DataFrame:
     """Invalid plays: one row per distinct play and reason, with its copy count.
 
@@ -90,32 +101,31 @@ def play_reasons(plays: DataFrame, schedules: DataFrame) -> DataFrame:
     """
     cols = ["play_id", "game_id", "posteam", "epa", "interception", "fumble_lost"]
     # Partitioned by game, the plays are shuffled once: counting copies and the join run in place.
-    distinct = plays.select(*cols).repartition("game_id").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    distinct = _by_game(plays.select(*cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     sides = schedules.groupBy("game_id").agg(
         F.array_union(F.collect_set("home_team"), F.collect_set("away_team")).alias("_sides")
     )
-    joined = distinct.join(sides, "game_id", "left")
+    # Each task holds the sides of its own games; the plays need no sorting.
+    joined = distinct.join(sides.hint("shuffle_hash"), "game_id", "left")
     is_side = F.coalesce(F.array_contains("_sides", F.col("posteam")), F.lit(False))
 
     def bad_flag(c):
         return F.col(c).isNotNull() & (F.isnan(F.col(c)) | ~F.col(c).isin(0.0, 1.0))
 
-    reasons = F.array_compact(
-        F.array(
-            F.when(F.col("_sides").isNull(), F.lit("orphan")),
-            F.when(F.isnan("epa"), F.lit("nan_epa")),
-            F.when(F.col("epa").isNull(), F.lit("null_epa")),
-            F.when(F.col("posteam").isNull(), F.lit("no_posteam")),
-            F.when(F.col("posteam").isNotNull() & ~is_side, F.lit("side_mismatch")),
-            F.when(bad_flag("interception") | bad_flag("fumble_lost"), F.lit("bad_flag")),
-        )
-    )
-    flagged = joined.withColumn("_reasons", reasons)
-    single = flagged.select(*cols, F.explode("_reasons").alias("reason"), F.lit(1).cast("bigint").alias("times"))
-    repeats = flagged.filter(F.col("copies") > 1).select(
-        *cols, F.lit("repeat").alias("reason"), (F.col("copies") - 1).cast("bigint").alias("times")
+    def reason(name, holds, times=F.lit(1)):
+        return F.when(holds, F.struct(F.lit(name).alias("reason"), times.cast("bigint").alias("times")))
+
+    # One list for all reasons, so that the plays are counted and joined once.
+    reasons = F.array(
+        reason("orphan", F.col("_sides").isNull()),
+        reason("nan_epa", F.isnan("epa")),
+        reason("null_epa", F.col("epa").isNull()),
+        reason("no_posteam", F.col("posteam").isNull()),
+        reason("side_mismatch", F.col("posteam").isNotNull() & ~is_side),
+        reason("bad_flag", bad_flag("interception") | bad_flag("fumble_lost")),
+        reason("repeat", F.col("copies") > 1, F.col("copies") - 1),
     )
-    return single.unionByName(repeats)
+    return joined.select(*cols, F.inline(F.array_compact(reasons)))
 
 
 def play_validation_counts(reasons: DataFrame) -> DataFrame:
@@ -126,7 +136,7 @@ def play_validation_counts(reasons: DataFrame) -> DataFrame:
 def late_plays(plays: DataFrame, delay: timedelta = timedelta(hours=24)) -> DataFrame:
     """Games whose plays kept arriving more than ``delay`` after the first delivery."""
     # Partitioned by game, the plays are shuffled once for all three steps.
-    per_play = plays.select("game_id", "play_id", "ingested_at").repartition("game_id").groupBy("game_id", "play_id").agg(
+    per_play = _by_game(plays.select("game_id", "play_id", "ingested_at")).groupBy("game_id", "play_id").agg(
         F.min("ingested_at").alias("_first"), F.max("ingested_at").alias("_last")
     )
     game = Window.partitionBy("game_id")

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+
+from pyspark.sql import functions as F
 
 from gameform.operators import quality, validation
 from gameform.sources.raw import PLAY_COLUMNS, SCHEDULE_COLUMNS
@@ -81,6 +84,20 @@ def test_play_reasons_per_game(spark):
     }
 
 
+def test_more_plays_are_checked_in_more_parts(spark):
+    game = F.concat(F.lit("G"), F.col("id") % 20_000)
+    plays = spark.range(5_000_000).select(
+        F.col("id").alias("play_id"), game.alias("game_id"), F.lit("B").alias("posteam"), F.lit(0.1).alias("epa"),
+        F.lit(0.0).alias("interception"), F.lit(0.0).alias("fumble_lost"), F.lit(T0).alias("ingested_at"),
+    )
+    schedules = spark.createDataFrame([("G1", "A", "B")], "game_id string, away_team string, home_team string")
+    for found in (validation.play_reasons(plays, schedules), validation.late_plays(plays)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        parts = re.findall(r"hashpartitioning\(game_id#\d+, (\d+)\), REPARTITION", plan)
+        assert [int(n) >= 20 for n in parts] == [True], plan
+        assert plan.count("Range (0, 5000000") == 1
+
+
 def test_late_plays_count_distinct_plays_after_a_day(spark):
     plays = [
         _play(1, at=T0),
